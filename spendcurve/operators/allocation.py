@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spendcurve.functions import vocab
 from spendcurve.operators.prefix import running_totals
+from spendcurve.operators.pricing import PRICED_CTES, window_ctes, with_ctes
 from spendcurve.session import require_checkpoint_dir
 
 KEY = "window_label"
@@ -284,25 +285,33 @@ def evaluate_commitments(alloc: Allocation, candidates: DataFrame) -> DataFrame:
 
 
 def hourly_summary(alloc: Allocation, commitments: DataFrame) -> DataFrame:
-    """Per hour of each span at that window's commitment (``window_label``, ``commitment_per_hour``)."""
-    cand = F.broadcast(commitments.select(KEY, "commitment_per_hour"))
+    """Per hour of each span at the given commitments.
+
+    ``commitments`` has ``window_label``, ``commitment_per_hour`` and any label
+    columns (for example a scenario); a few rows per window.
+    """
+    labels = [c for c in commitments.columns if c not in (KEY, "commitment_per_hour")]
+    cand = F.broadcast(commitments.select(KEY, *labels, "commitment_per_hour"))
     c = F.col("commitment_per_hour")
     covered = (
         alloc.segments.join(cand, on=KEY)
         .withColumn("_share", covered_share(c))
-        .groupBy(KEY, "hour")
+        .groupBy(KEY, *labels, "hour")
         .agg(
             F.sum(F.col("_share") * F.col("gross_savings")).alias("gross_savings"),
             F.sum(F.col("_share") * F.col("on_demand_cost")).alias("covered_on_demand"),
         )
     )
-    hours = alloc.hours.join(cand, on=KEY).join(covered, on=[KEY, "hour"], how="left").na.fill(
-        0.0, ["gross_savings", "covered_on_demand"]
+    hours = (
+        alloc.hours.join(cand, on=KEY)
+        .join(covered, on=[KEY, *labels, "hour"], how="left")
+        .na.fill(0.0, ["gross_savings", "covered_on_demand"])
     )
     consumed = F.least(c, F.col("eligible_discounted"))
     waste = c - consumed
     return hours.select(
         KEY,
+        *labels,
         "hour",
         "commitment_per_hour",
         "eligible_on_demand",
@@ -454,7 +463,6 @@ def savings_curve(curve: DataFrame, tolerance: float = vocab.OPTIMUM_TOLERANCE)
 # Reference SQL (DuckDB) over the last 3 complete periods.  The curve is a
 # brute force: every breakpoint evaluated against every segment.
 # ---------------------------------------------------------------------------
-from spendcurve.operators.pricing import PRICED_CTES, window_ctes, with_ctes  # noqa: E402
 
 SEGMENT_CTES = [
     """seg0 as (
