@@ -172,6 +172,7 @@ def numeric_value_checks(usage: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 NUMERIC_VALUE_CHECKS_SQL = """
+select check_name, dataset, row_count, row_count > 0 as is_fatal from (
 select 'negative_usage_amount' as check_name, 'usage' as dataset, count(*) filter (where usage_amount < 0) as row_count from cost_usage
 union all
 select 'negative_on_demand_cost', 'usage', count(*) filter (where on_demand_cost < 0) from cost_usage
@@ -179,6 +180,7 @@ union all
 select 'non_finite_amortized_cost', 'usage', count(*) filter (where not isfinite(amortized_cost)) from cost_usage
 union all
 select 'invalid_pricing_rate', 'pricing', count(*) filter (where not isfinite(rate) or rate < 0) from price_options
+)
 """
 
 
