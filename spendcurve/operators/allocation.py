@@ -388,7 +388,7 @@ def sweep(alloc: Allocation, points: DataFrame | None = None, buckets: int | Non
     gross_savings, net_savings, covered_on_demand, eligible_on_demand,
     coverage, utilization, slope_after.
     """
-    events = _events(alloc, points)
+    events = _events(alloc, points).persist()
     cum = running_totals(events, [KEY], "p", EVENT_VALUES, buckets=buckets)
     per_window = alloc.hours.groupBy(KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("_h"),

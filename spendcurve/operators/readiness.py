@@ -188,81 +188,66 @@ def _missing_columns(df: DataFrame, required: tuple[str, ...]) -> list[str]:
     return sorted(set(required) - set(df.columns))
 
 
-def data_quality_issues(usage: DataFrame, pricing: DataFrame) -> DataFrame:
-    """One row per issue found (severity, dataset, check_name, row_count, details).
+def usage_check_counts(usage: DataFrame) -> DataFrame:
+    """Per cost type, counts of every usage value check, in one scan.
 
-    Value checks are skipped for a table that lacks required columns.
+    The result has one row per distinct cost type, so it is small.
+    """
+    return usage.groupBy("cost_type").agg(
+        count_where(hour_of("timestamp") != F.col("timestamp")).alias("off_hour"),
+        count_where(F.col("usage_amount") < 0).alias("negative_usage_amount"),
+        count_where(F.col("on_demand_cost") < 0).alias("negative_on_demand_cost"),
+        count_where(is_non_finite("amortized_cost")).alias("non_finite_amortized_cost"),
+    )
+
+
+USAGE_VALUE_DETAILS = {
+    "negative_usage_amount": "usage_amount below zero",
+    "negative_on_demand_cost": "on_demand_cost below zero",
+    "non_finite_amortized_cost": "amortized_cost NaN or infinite",
+}
+
+
+def issue_rows(usage: DataFrame, pricing: DataFrame) -> list[tuple]:
+    """Issues as (severity, dataset, check_name, row_count, details) tuples.
+
+    One aggregation pass over each table; the per-cost-type counts (a handful
+    of rows) are graded on the driver.
     """
-    spark = usage.sparkSession
-    parts: list[DataFrame] = []
-    static_rows = []
+    rows: list[tuple] = []
     usage_missing = _missing_columns(usage, vocab.REQUIRED_USAGE_COLUMNS)
     pricing_missing = _missing_columns(pricing, vocab.REQUIRED_PRICING_COLUMNS)
     for dataset, missing in (("usage", usage_missing), ("pricing", pricing_missing)):
         if missing:
-            static_rows.append(
-                ("fatal", dataset, "required_columns", len(missing),
-                 "missing required columns: " + ", ".join(missing))
-            )
-    if static_rows:
-        parts.append(spark.createDataFrame(static_rows, ISSUE_SCHEMA))
+            rows.append(("fatal", dataset, "required_columns", len(missing),
+                         "missing required columns: " + ", ".join(missing)))
     if not usage_missing:
-        off_hour = off_hour_timestamps(usage)
-        parts.append(
-            off_hour.groupBy("severity").agg(
-                F.sum("row_count").cast("bigint").alias("row_count"),
-                F.concat_ws(
-                    ", ",
-                    F.array_sort(
-                        F.collect_list(
-                            F.concat(F.coalesce("cost_type", F.lit("NULL")), F.lit(": "),
-                                     F.col("row_count").cast("string"))
-                        )
-                    ),
-                ).alias("_detail"),
-            ).select(
-                "severity",
-                F.lit("usage").alias("dataset"),
-                F.lit("off_hour_timestamps").alias("check_name"),
-                "row_count",
-                F.concat(F.lit("timestamps not on the hour by cost type: "), F.col("_detail")).alias("details"),
-            )
-        )
-        values = _usage_value_counts(usage).select(
-            F.expr(
-                "stack(3, 'negative_usage_amount', negative_usage_amount, 'usage_amount below zero', "
-                "'negative_on_demand_cost', negative_on_demand_cost, 'on_demand_cost below zero', "
-                "'non_finite_amortized_cost', non_finite_amortized_cost, 'amortized_cost NaN or infinite') "
-                "as (check_name, row_count, details)"
-            )
-        )
-        parts.append(
-            values.where(F.col("row_count") > 0).select(
-                F.lit("fatal").alias("severity"),
-                F.lit("usage").alias("dataset"),
-                "check_name",
-                F.col("row_count").cast("bigint"),
-                "details",
-            )
-        )
+        counts = [r.asDict() for r in usage_check_counts(usage).collect()]
+        off = sorted(((r["cost_type"], r["off_hour"]) for r in counts if r["off_hour"] > 0),
+                     key=lambda x: (x[0] is None, x[0] or ""))
+        if off:
+            total = sum(n for _, n in off)
+            only_unused = all(ct == vocab.UNUSED for ct, _ in off)
+            detail = ", ".join(f"{'NULL' if ct is None else ct}: {n}" for ct, n in off)
+            rows.append(("warning" if only_unused else "fatal", "usage", "off_hour_timestamps", total,
+                         "timestamps not on the hour by cost type: " + detail))
+        for check, text in USAGE_VALUE_DETAILS.items():
+            n = sum(r[check] for r in counts)
+            if n:
+                rows.append(("fatal", "usage", check, n, text))
     if not pricing_missing:
-        parts.append(
-            _pricing_value_counts(pricing)
-            .where(F.col("invalid_pricing_rate") > 0)
-            .select(
-                F.lit("fatal").alias("severity"),
-                F.lit("pricing").alias("dataset"),
-                F.lit("invalid_pricing_rate").alias("check_name"),
-                F.col("invalid_pricing_rate").cast("bigint").alias("row_count"),
-                F.lit("rate NaN, infinite or below zero").alias("details"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], ISSUE_SCHEMA)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        n = _pricing_value_counts(pricing).first()["invalid_pricing_rate"]
+        if n:
+            rows.append(("fatal", "pricing", "invalid_pricing_rate", n, "rate NaN, infinite or below zero"))
+    return rows
+
+
+def data_quality_issues(usage: DataFrame, pricing: DataFrame) -> DataFrame:
+    """One row per issue found (severity, dataset, check_name, row_count, details).
+
+    Value checks are skipped for a table that lacks required columns.
+    """
+    return usage.sparkSession.createDataFrame(issue_rows(usage, pricing), ISSUE_SCHEMA)
 
 
 DATA_QUALITY_ISSUES_SQL = """
@@ -295,11 +280,11 @@ def assert_ready(usage: DataFrame, pricing: DataFrame) -> list[str]:
 
     The issue table has at most a few rows, so collecting it is cheap.
     """
-    issues = data_quality_issues(usage, pricing).collect()
-    fatal = [r["details"] for r in issues if r["severity"] == "fatal"]
+    issues = issue_rows(usage, pricing)
+    fatal = [details for severity, _, _, _, details in issues if severity == "fatal"]
     if fatal:
         raise ReadinessError("; ".join(fatal))
-    return [r["details"] for r in issues if r["severity"] == "warning"]
+    return [details for severity, _, _, _, details in issues if severity == "warning"]
 
 
 def readiness_metrics(usage: DataFrame, pricing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ raises on fatal data issues before any heavy work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -34,19 +35,32 @@ from spendcurve.plans.study import CommitmentStudy, analysis_study, windows_stud
 from spendcurve.sources.sinks import write_metrics, write_table
 
 
+Lazy = Callable[[], DataFrame]
+
+
 @dataclass
 class JobResult:
+    """Main table plus side tables and payload; side parts may be deferred callables."""
+
     main: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    metrics: DataFrame | None = None
+    tables: dict[str, DataFrame | Lazy] = field(default_factory=dict)
+    metrics: DataFrame | Lazy | None = None
     partitioned: dict[str, list[str]] = field(default_factory=dict)
 
+    def table(self, name: str) -> DataFrame:
+        value = self.tables[name]
+        return value() if callable(value) else value
+
+    def payload(self) -> DataFrame | None:
+        return self.metrics() if callable(self.metrics) else self.metrics
+
     def write(self, out_dir: str, main_name: str) -> None:
         write_table(self.main, out_dir, main_name)
-        for name, df in self.tables.items():
-            write_table(df, out_dir, name, partition_by=self.partitioned.get(name))
-        if self.metrics is not None:
-            write_metrics(self.metrics, out_dir)
+        for name in self.tables:
+            write_table(self.table(name), out_dir, name, partition_by=self.partitioned.get(name))
+        payload = self.payload()
+        if payload is not None:
+            write_metrics(payload, out_dir)
 
 
 # -- readiness ---------------------------------------------------------------
@@ -173,19 +187,18 @@ def optimal_commitment_row(study: CommitmentStudy) -> DataFrame:
 
 def optimal_commitment(usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool = True) -> JobResult:
     study = analysis_study(usage, pricing, months, gate=gate)
-    warnings = pr.optimizer_warnings(study.priced, pricing).persist()
-    profile = optimum_profile(study, warnings)
+    warnings = pr.optimizer_warnings(study.priced, pricing)
     return JobResult(
         main=optimal_commitment_row(study),
         tables={
-            "optimizer_quarantine": pr.quarantined_rows(study.priced),
+            "optimizer_quarantine": lambda: pr.quarantined_rows(study.priced),
             "optimizer_warnings": warnings,
-            "savings_curve": single(al.savings_curve(study.curve)),
-            "hourly_commitment_summary": single(al.hourly_summary(study.allocation, study.optimum)),
-            "commitment_options": commitment_options(study),
-            "service_upside": pr.service_upside(study.valid),
+            "savings_curve": lambda: single(al.savings_curve(study.curve)),
+            "hourly_commitment_summary": lambda: single(al.hourly_summary(study.allocation, study.optimum)),
+            "commitment_options": lambda: commitment_options(study),
+            "service_upside": lambda: pr.service_upside(study.valid),
         },
-        metrics=profile,
+        metrics=lambda: optimum_profile(study, warnings),
     )
 
 
@@ -195,12 +208,12 @@ def optimal_commitment(usage: DataFrame, pricing: DataFrame, months: int = 3, ga
 def window_sensitivity(usage: DataFrame, pricing: DataFrame, gate: bool = True) -> JobResult:
     complete = [p for p, ok in period_status(usage) if ok]
     study = se.sensitivity_study(usage, pricing, complete, gate=gate)
-    regime = se.monthly_regime(usage, pricing, complete, prices=study.prices).persist()
+    regime = se.monthly_regime(usage, pricing, complete, prices=study.prices)
     result = se.window_sensitivity(study)
     return JobResult(
         main=result,
         tables={"monthly_regime": regime.orderBy("billing_period")},
-        metrics=se.regime_change(result, regime),
+        metrics=lambda: se.regime_change(result, regime),
     )
 
 
@@ -221,8 +234,8 @@ def backtest_study(usage: DataFrame, pricing: DataFrame, months_back: int = 9, g
 def baseline_backtest(usage: DataFrame, pricing: DataFrame, months_back: int = 9, gate: bool = True) -> JobResult:
     study, anchor, level = backtest_study(usage, pricing, months_back, gate)
     scenarios = bt.scenario_table(study, level)
-    report = bt.backtest_report(study, scenarios).persist()
-    monthly = bt.backtest_monthly(study, scenarios).persist()
+    report = bt.backtest_report(study, scenarios)
+    monthly = bt.backtest_monthly(study, scenarios)
     b = report.where("scenario = 'baseline'").select(
         F.col("net_savings").alias("baseline_net_savings"), F.col("utilization").alias("baseline_utilization"))
     o = report.where("scenario = 'optimal'").select(
@@ -237,8 +250,8 @@ def baseline_backtest(usage: DataFrame, pricing: DataFrame, months_back: int = 9
         main=report,
         tables={
             "backtest_monthly": monthly,
-            "backtest_gap": bt.backtest_gap(monthly),
-            "backtest_reconciliation": bt.backtest_reconciliation(report, monthly),
+            "backtest_gap": lambda: bt.backtest_gap(monthly),
+            "backtest_reconciliation": lambda: bt.backtest_reconciliation(report, monthly),
         },
         metrics=metrics,
     )
@@ -267,8 +280,8 @@ def audit_state(usage: DataFrame, pricing: DataFrame | None, months: int = 3, ga
 
 def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months: int = 3, gate: bool = True) -> JobResult:
     state = audit_state(usage, pricing, months, gate)
-    monthly = au.commitment_monthly(state.audit).persist()
-    review = au.review_priority(state.inventory).persist()
+    monthly = au.commitment_monthly(state.audit)
+    review = au.review_priority(state.inventory)
     counts = state.inventory.agg(
         F.count(F.lit(1)).cast("bigint").alias("commitments"),
         F.count_if(F.col("assessment") == "over_committed").cast("bigint").alias("over_committed"),
@@ -285,7 +298,7 @@ def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months:
             "orphan_commitments": au.orphan_commitments(state.rows),
             "missing_commitment_warnings": au.missing_commitment_warnings(state.rows),
             "review_priority": review,
-            "utilization_matrix": au.utilization_matrix(review, monthly, list(state.window.periods)),
+            "utilization_matrix": lambda: au.utilization_matrix(review, monthly, list(state.window.periods)),
         },
         metrics=counts,
         partitioned={"audit_rows": ["billing_period"]},
@@ -295,7 +308,7 @@ def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months:
 def frontier(usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool = True):
     study = analysis_study(usage, pricing, months, gate=gate)
     points = fr.thinned(study.curve)
-    report = fr.frontier_report(points).persist()
+    report = fr.frontier_report(points)
     state = audit_state(usage, pricing, months, gate=False)
     eligible = study.allocation.hours.agg(F.sum("eligible_on_demand").alias("eligible_on_demand"))
     posture = fr.current_posture(state.inventory, eligible, study.windows[0].hours)
@@ -312,3 +325,79 @@ def frontier(usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool =
         "thinned", F.col("exact_points") > F.col("plotted_points"))
     result = JobResult(main=single(report), tables={"current_posture": posture}, metrics=metrics)
     return result, study, state
+
+
+# -- findings ------------------------------------------------------------------
+
+
+def _first(rules: list[tuple[bool, str]]) -> str:
+    for holds, name in rules:
+        if holds:
+            return name
+    return "none"
+
+
+def finding_flags(usage: DataFrame, pricing: DataFrame, months: int = 3, months_back: int = 9) -> DataFrame:
+    """Headline finding per analysis area: the first rule that holds.
+
+    Every input here is a per-month, per-window or per-commitment result, so
+    the rules run on the driver over a few collected rows.
+    """
+    spark = usage.sparkSession
+    warnings = rd.assert_ready(usage, pricing)
+    status = period_status(usage)
+    flags = []
+
+    savings = effective_savings(usage, pricing, gate=False)
+    months_rows = savings.main.collect()
+    bridge_gap = max([r["gap"] for r in savings.table("bridge_reconciliation").collect()] or [0.0])
+    flags.append(("savings", _first([
+        (any((r["savings"] or 0) < 0 for r in months_rows), "negative_month"),
+        (bool(warnings) or bridge_gap > vocab.RECONCILIATION_TOLERANCE, "warnings"),
+        (any(not ok for _, ok in status), "partial_periods"),
+    ])))
+
+    opt = optimal_commitment(usage, pricing, months, gate=False)
+    profile = opt.payload().first()
+    warn_rows = opt.table("optimizer_warnings").count()
+    flags.append(("optimum", _first([
+        (profile["negative_net_hours"] > 0, "negative_net_hours"),
+        (profile["idle_hours"] > 0, "idle_hours"),
+        (warn_rows > 0 or bool(warnings), "warnings"),
+    ])))
+
+    sens = window_sensitivity(usage, pricing, gate=False).payload().first()
+    flags.append(("windows", "regime_shift" if sens["regime_shift"] else "largest_jump"))
+
+    try:
+        report = {r["scenario"]: r for r in baseline_backtest(usage, pricing, months_back, gate=False).main.collect()}
+        b, o = report["baseline"], report["optimal"]
+        flags.append(("backtest", _first([
+            ((b["utilization"] or 0) >= vocab.FULLY_UTILIZED
+             and (o["coverage"] or 0) - (b["coverage"] or 0) > 0.05, "growth"),
+            ((b["waste"] or 0) > 0, "regime"),
+        ])))
+    except ValueError:
+        flags.append(("backtest", "insufficient_history"))
+
+    inventory = commitment_audit(usage, pricing, months, gate=False).table("commitment_inventory").collect()
+    total_waste = sum(r["waste"] for r in inventory)
+    top_waste = max((r["waste"] for r in inventory), default=0.0)
+    flags.append(("audit", _first([
+        (total_waste > 0 and top_waste / total_waste > 0.2, "concentrated_waste"),
+        (any(r["assessment"] == "under_committed" for r in inventory), "under_committed"),
+    ])))
+
+    result, _, _ = frontier(usage, pricing, months, gate=False)
+    points = result.main.collect()
+    posture = result.table("current_posture").first()
+    rec = next((p for p in points if p["recommended"]), None)
+    max_util = max((p["utilization"] for p in points if p["utilization"] is not None), default=None)
+    flags.append(("frontier", _first([
+        (rec is not None and posture["utilization"] is not None and rec["utilization"] is not None
+         and posture["coverage"] is not None and rec["coverage"] is not None
+         and posture["utilization"] > rec["utilization"] and posture["coverage"] < rec["coverage"],
+         "more_utilized_less_covered"),
+        (max_util is not None and max_util >= 1 - vocab.VALIDITY_TOLERANCE, "full_utilization"),
+    ])))
+    return spark.createDataFrame(flags, "area string, finding string")

@@ -6,10 +6,17 @@ and (for late-arrival jobs) ``cost_usage_late.parquet``.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcurve.operators import allocation as al
+from spendcurve.operators import baseline as bl
+from spendcurve.operators import forecast as fc
+from spendcurve.operators import late as lt
+from spendcurve.operators import sketches as sk
 from spendcurve.operators import audit as au
 from spendcurve.operators import backtest as bt
 from spendcurve.operators import diagnostics as dg
@@ -31,7 +38,9 @@ from spendcurve.operators.periods import (
 )
 from spendcurve.plans import jobs
 from spendcurve.plans.study import analysis_study
-from spendcurve.sources import load_tables, read_cost_usage, read_price_options
+from spendcurve.session import require_checkpoint_dir
+from spendcurve.sources import load_tables, read_cost_usage, read_cost_usage_late, read_price_options
+from spendcurve.streaming.late_stream import run_late_stream
 
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +344,7 @@ def window_sensitivity_report(spark, data_dir):
 
 def regime_change(spark, data_dir):
     t = load_tables(spark, data_dir)
-    return jobs.window_sensitivity(t.usage, t.pricing, gate=False).metrics
+    return jobs.window_sensitivity(t.usage, t.pricing, gate=False).payload()
 
 
 # -- backtest ------------------------------------------------------------------------------
@@ -354,17 +363,17 @@ def baseline_backtest_report(spark, data_dir):
 
 def backtest_monthly(spark, data_dir):
     t = load_tables(spark, data_dir)
-    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).tables["backtest_monthly"]
+    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).table("backtest_monthly")
 
 
 def backtest_gap(spark, data_dir):
     t = load_tables(spark, data_dir)
-    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).tables["backtest_gap"]
+    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).table("backtest_gap")
 
 
 def backtest_reconciliation(spark, data_dir):
     t = load_tables(spark, data_dir)
-    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).tables["backtest_reconciliation"]
+    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).table("backtest_reconciliation")
 
 
 # -- audit -----------------------------------------------------------------------------------
@@ -415,10 +424,68 @@ def frontier_candidates(spark, data_dir):
 def current_posture(spark, data_dir):
     t = load_tables(spark, data_dir)
     result, _, _ = jobs.frontier(t.usage, t.pricing, gate=False)
-    return result.tables["current_posture"]
+    return result.table("current_posture")
 
 
 def coverage_utilization_frontier_report(spark, data_dir):
     t = load_tables(spark, data_dir)
     result, _, _ = jobs.frontier(t.usage, t.pricing)
     return result.main
+
+
+# -- late deliveries -------------------------------------------------------------------------
+
+def _late(spark, data_dir):
+    return read_cost_usage(spark, data_dir), read_cost_usage_late(spark, data_dir)
+
+
+def late_usage_upsert(spark, data_dir):
+    return lt.late_usage_upsert(*_late(spark, data_dir))
+
+
+def late_arrival_profile(spark, data_dir):
+    return lt.late_arrival_profile(*_late(spark, data_dir))
+
+
+def late_restatement_impact(spark, data_dir):
+    return lt.late_restatement_impact(*_late(spark, data_dir))
+
+
+def late_usage_stream_hourly(spark, data_dir):
+    """Run the streaming merge over every available late file into the checkpoint folder."""
+    base = os.path.join(require_checkpoint_dir(spark), "late_usage_stream", uuid.uuid4().hex)
+    return run_late_stream(spark, data_dir, os.path.join(base, "out"), os.path.join(base, "checkpoint"))
+
+
+# -- forward-looking and sketches ----------------------------------------------------------------
+
+def commitment_stress_scenarios(spark, data_dir):
+    return fc.commitment_stress_scenarios(_study(spark, data_dir))
+
+
+def eligible_spend_forecast(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    return fc.eligible_spend_forecast(se.monthly_regime(t.usage, t.pricing, _complete(t.usage)))
+
+
+def forecast_and_commit(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    forecast = fc.eligible_spend_forecast(se.monthly_regime(t.usage, t.pricing, _complete(t.usage)))
+    return fc.forecast_and_commit(analysis_study(t.usage, t.pricing, gate=False), forecast)
+
+
+def hourly_spend_quantiles(spark, data_dir):
+    return sk.hourly_spend_quantiles(_study(spark, data_dir).allocation)
+
+
+def approx_line_cardinality(spark, data_dir):
+    return sk.approx_line_cardinality(_usage(spark, data_dir))
+
+
+def baseline_level_rebuild(spark, data_dir):
+    return bl.baseline_level_rebuild(_usage(spark, data_dir))
+
+
+def finding_flags(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    return jobs.finding_flags(t.usage, t.pricing)
