@@ -149,7 +149,7 @@ def _segments_by_range(rows: DataFrame, chunks: int) -> DataFrame:
     )
     pieces = (
         placed.where(F.col("_n") > EXPANSION_PIECE)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("_n") - 1) / EXPANSION_PIECE)))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / EXPANSION_PIECE).cast("bigint"))))
         .repartition(chunks)
     )
     big = pieces.withColumn(
