@@ -81,6 +81,6 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key_digits: int =
 
 def sql_frame(con, sql: str) -> pd.DataFrame:
     """Result of DuckDB SQL with NULL kept apart from NaN."""
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     rows = table.to_pylist()
     return pd.DataFrame(rows, columns=table.column_names, dtype=object)

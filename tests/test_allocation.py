@@ -126,10 +126,13 @@ def test_curve_laws(spark):
     assert all(p["waste"] >= -1e-9 for p in pts)
 
 
-def test_range_partitioned_fill_order_equals_per_hour_windows(spark):
+def test_range_partitioned_fill_order_equals_per_hour_windows(spark, monkeypatch):
     rows, hours = random_rows(11, n=60)
+    rows += [rows[2]] * 7  # a run of copies longer than one expansion piece below
+    monkeypatch.setattr(al, "EXPANSION_PIECE", 3)
     simple = allocation(spark, rows, hours)
     ranged = allocation(spark, rows, hours, max_rows_per_hour=2, chunks=5)
+    assert ranged.segments.count() == len(rows)
 
     def key(df):
         return sorted((r["hour"], round(r["lo"], 9), round(r["hi"], 9), round(r["discounted_cost"], 9))
