@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendcurve.operators import allocation as al
 from spendcurve.operators import baseline as bl
+from spendcurve.operators import basket as bk
 from spendcurve.operators import forecast as fc
 from spendcurve.operators import late as lt
 from spendcurve.operators import sketches as sk
@@ -489,3 +490,20 @@ def baseline_level_rebuild(spark, data_dir):
 def finding_flags(spark, data_dir):
     t = load_tables(spark, data_dir)
     return jobs.finding_flags(t.usage, t.pricing)
+
+
+# -- commitment basket ---------------------------------------------------------------------
+
+def _basket(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    return bk.size_basket(t.usage, t.pricing, choose_analysis_window(period_status(t.usage)))
+
+
+def commitment_basket(spark, data_dir):
+    """Reserved instances, EC2 instance plans and a compute plan, sized in application order."""
+    return bk.basket_table(_basket(spark, data_dir))
+
+
+def commitment_basket_summary(spark, data_dir):
+    """Basket totals per tier against the compute savings plan alone, with the overlap check."""
+    return bk.basket_summary(_basket(spark, data_dir))
