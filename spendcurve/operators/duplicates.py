@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import hour_of
+from spendcurve.functions.frames import attach_row
 
 SAMPLE_SIZE = 20
 
@@ -43,7 +44,7 @@ def exact_duplicates(usage: DataFrame, sample: int = SAMPLE_SIZE) -> DataFrame:
     surplus = groups.agg(F.coalesce(F.sum(F.col("duplicate_instances") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
     top = groups.orderBy(F.desc("duplicate_instances"), *[F.asc_nulls_last(c) for c in columns]).limit(sample)
     # ``surplus`` is a one-row aggregate.
-    return top.join(surplus, F.lit(True)).select(
+    return attach_row(top, surplus).select(
         *columns, F.col("duplicate_instances").cast("bigint"), "surplus_rows"
     )
 
@@ -92,7 +93,7 @@ def duplicate_summary(usage: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count") - 1)), F.lit(0)).alias("_keyed"))
     )
     # Three one-row aggregates.
-    one = total.join(exact, F.lit(True)).join(keyed, F.lit(True))
+    one = attach_row(total, exact, keyed)
     denominator = F.greatest(F.col("_total"), F.lit(1))
     return one.select(
         F.expr(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendcurve.functions import vocab
 from spendcurve.functions.columns import hour_of, is_compute_scope
+from spendcurve.functions.frames import attach_row
 
 BROADCAST_ROW_LIMIT = 2_000_000
 VALIDITY_TOLERANCE = vocab.VALIDITY_TOLERANCE
@@ -166,7 +167,7 @@ def optimizer_warnings(priced: DataFrame, pricing: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("cost_type") == vocab.UNUSED, F.lit(False))).alias("unused_rows"),
     )
     dup = duplicate_price_keys(pricing).agg(F.count(F.lit(1)).alias("duplicate_price_keys"))
-    row = counts.join(dup, F.lit(True))  # two one-row aggregates
+    row = attach_row(counts, dup)  # two one-row aggregates
     stacked = row.select(
         F.expr(
             "stack(4, 'duplicate_price_keys', duplicate_price_keys, "

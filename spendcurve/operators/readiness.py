@@ -18,6 +18,7 @@ from spendcurve.functions.columns import (
     hours_in_period,
     is_non_finite,
 )
+from spendcurve.functions.frames import attach_row
 
 READY_COLUMNS = ("source_timestamp", "analysis_timestamp", "timestamp_was_normalized")
 
@@ -302,9 +303,8 @@ def readiness_metrics(usage: DataFrame, pricing: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("is_complete"), F.col("billing_period")))).alias("complete_periods"),
         F.array_sort(F.collect_list(F.when(~F.col("is_complete"), F.col("billing_period")))).alias("partial_periods"),
     )
-    # Each side is a one-row aggregate, so these joins pair single rows.
-    one = F.lit(True)
-    row = issues.join(usage_counts, one).join(pricing_counts, one).join(periods, one)
+    # Each side is a one-row aggregate.
+    row = attach_row(issues, usage_counts, pricing_counts, periods)
     return row.select(
         F.when(F.col("fatal_issues") > 0, F.lit("low"))
         .when(F.col("warning_issues") > 0, F.lit("medium"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions import vocab
+from spendcurve.functions.frames import attach_row
 from spendcurve.operators import allocation as al
 from spendcurve.operators import audit as au
 from spendcurve.operators import backtest as bt
@@ -111,7 +112,7 @@ def effective_savings(usage: DataFrame, pricing: DataFrame | None = None, gate:
     headline = sv.effective_savings_headline(rows, periods)
     gap = sv.bridge_reconciliation(monthly).agg(F.max("gap").alias("reconciliation_gap"))
     negative = monthly.agg(F.count_if(F.col("savings") < 0).alias("negative_savings_months"))
-    metrics = headline.join(gap, F.lit(True)).join(negative, F.lit(True)).withColumn(
+    metrics = attach_row(headline, gap, negative).withColumn(
         "warnings", F.lit(len(warnings)).cast("bigint")
     )
     return JobResult(
@@ -240,7 +241,7 @@ def baseline_backtest(usage: DataFrame, pricing: DataFrame, months_back: int = 9
         F.col("net_savings").alias("baseline_net_savings"), F.col("utilization").alias("baseline_utilization"))
     o = report.where("scenario = 'optimal'").select(
         F.col("net_savings").alias("optimal_net_savings"), F.col("commitment_per_hour").alias("optimal_commitment"))
-    metrics = b.join(o, F.lit(True)).select(
+    metrics = attach_row(b, o).select(
         F.lit(anchor).alias("anchor_period"),
         F.lit(level).alias("baseline_commitment"),
         "*",
@@ -321,7 +322,7 @@ def frontier(usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool =
         F.count(F.lit(1)).cast("bigint").alias("plotted_points"),
     )
     curve_points = study.curve.agg(F.count(F.lit(1)).cast("bigint").alias("exact_points"))
-    metrics = exact.join(plotted, F.lit(True)).join(curve_points, F.lit(True)).withColumn(
+    metrics = attach_row(exact, plotted, curve_points).withColumn(
         "thinned", F.col("exact_points") > F.col("plotted_points"))
     result = JobResult(main=single(report), tables={"current_posture": posture}, metrics=metrics)
     return result, study, state
