@@ -306,13 +306,21 @@ def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months:
     )
 
 
-def frontier(usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool = True):
+def frontier(
+    usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool = True, inventory: DataFrame | None = None
+):
+    """Thinned frontier, today's posture and the optimum check.
+
+    ``inventory`` replaces the audit's own commitment inventory for the
+    posture, for example one read with ``read_commitment_inventory``.
+    """
     study = analysis_study(usage, pricing, months, gate=gate)
     points = fr.thinned(study.curve)
     report = fr.frontier_report(points)
     state = audit_state(usage, pricing, months, gate=False)
     eligible = study.allocation.hours.agg(F.sum("eligible_on_demand").alias("eligible_on_demand"))
-    posture = fr.current_posture(state.inventory, eligible, study.windows[0].hours)
+    held = state.inventory if inventory is None else inventory
+    posture = fr.current_posture(held, eligible, study.windows[0].hours)
     exact = study.optimum_evaluation.select(
         F.col("commitment_per_hour").alias("exact_optimum"), F.col("net_savings").alias("exact_net_savings"))
     plotted = report.agg(
@@ -341,8 +349,9 @@ def _first(rules: list[tuple[bool, str]]) -> str:
 def finding_flags(usage: DataFrame, pricing: DataFrame, months: int = 3, months_back: int = 9) -> DataFrame:
     """Headline finding per analysis area: the first rule that holds.
 
-    Every input here is a per-month, per-window or per-commitment result, so
-    the rules run on the driver over a few collected rows.
+    The rules read per-month, per-window and thinned-frontier rows (bounded by
+    months, windows and 251 points) and one-row aggregates; per-commitment
+    figures are reduced in Spark first.
     """
     spark = usage.sparkSession
     warnings = rd.assert_ready(usage, pricing)
@@ -381,12 +390,16 @@ def finding_flags(usage: DataFrame, pricing: DataFrame, months: int = 3, months_
     except ValueError:
         flags.append(("backtest", "insufficient_history"))
 
-    inventory = commitment_audit(usage, pricing, months, gate=False).table("commitment_inventory").collect()
-    total_waste = sum(r["waste"] for r in inventory)
-    top_waste = max((r["waste"] for r in inventory), default=0.0)
+    # The inventory grows with the number of commitments: reduce it in Spark to one row.
+    audit = commitment_audit(usage, pricing, months, gate=False).table("commitment_inventory").agg(
+        F.coalesce(F.sum("waste"), F.lit(0.0)).alias("total_waste"),
+        F.coalesce(F.max("waste"), F.lit(0.0)).alias("top_waste"),
+        F.coalesce(F.max((F.col("assessment") == "under_committed").cast("int")), F.lit(0)).alias("under"),
+    ).first()
+    total_waste, top_waste = audit["total_waste"], audit["top_waste"]
     flags.append(("audit", _first([
         (total_waste > 0 and top_waste / total_waste > 0.2, "concentrated_waste"),
-        (any(r["assessment"] == "under_committed" for r in inventory), "under_committed"),
+        (audit["under"] == 1, "under_committed"),
     ])))
 
     result, _, _ = frontier(usage, pricing, months, gate=False)

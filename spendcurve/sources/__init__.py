@@ -3,6 +3,7 @@
 from spendcurve.sources.tables import (
     CostTables,
     load_tables,
+    read_commitment_inventory,
     read_cost_usage,
     read_cost_usage_late,
     read_price_options,
@@ -12,6 +13,7 @@ from spendcurve.sources.sinks import write_metrics, write_table
 __all__ = [
     "CostTables",
     "load_tables",
+    "read_commitment_inventory",
     "read_cost_usage",
     "read_cost_usage_late",
     "read_price_options",

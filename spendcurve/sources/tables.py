@@ -1,4 +1,5 @@
-"""Parquet readers for the hourly cost export, its late deliveries and the price list.
+"""Parquet readers for the hourly cost export, its late deliveries and the price list,
+and a CSV reader for commitment inventories handed over by another audit run.
 
 Timestamps are wall-clock UTC without zone.  Files written with nanosecond
 precision are refused by Spark's parquet reader unless read as longs; the
@@ -19,6 +20,13 @@ LATE_TABLE = "cost_usage_late"
 
 TIMESTAMP_COLUMNS = ("timestamp", "delivered_at")
 
+# Columns of a commitment inventory, as the audit writes them.
+INVENTORY_SCHEMA = (
+    "commitment string, kind string, scope_label string, covered_on_demand double, consumed double, "
+    "waste double, paid double, utilization double, waste_share double, products string, "
+    "product_count bigint, residual_on_demand double, assessment string"
+)
+
 
 def _table_path(location: str, name: str) -> str:
     """Accept either a folder holding ``<name>.parquet`` or a direct parquet path."""
@@ -55,6 +63,22 @@ def read_cost_usage_late(spark: SparkSession, location: str) -> DataFrame:
     return _normalise_timestamps(spark.read.parquet(_table_path(location, LATE_TABLE)))
 
 
+def read_commitment_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """A commitment inventory stored as CSV with a header row.
+
+    Read with the fixed inventory schema and the header checked against it,
+    so a missing folder or a renamed column fails at once instead of turning
+    into NULL figures.
+    """
+    return (
+        spark.read.schema(INVENTORY_SCHEMA)
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 @dataclass(frozen=True)
 class CostTables:
     usage: DataFrame
