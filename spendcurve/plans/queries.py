@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendcurve.operators import allocation as al
 from spendcurve.operators import baseline as bl
 from spendcurve.operators import basket as bk
+from spendcurve.operators import offers as of
 from spendcurve.operators import forecast as fc
 from spendcurve.operators import late as lt
 from spendcurve.operators import sketches as sk
@@ -507,3 +508,9 @@ def commitment_basket(spark, data_dir):
 def commitment_basket_summary(spark, data_dir):
     """Basket totals per tier against the compute savings plan alone, with the overlap check."""
     return bk.basket_summary(_basket(spark, data_dir))
+
+
+def plan_offer_comparison(spark, data_dir):
+    """Every compute-plan term and payment option sized over the analysis window, ranked."""
+    t = load_tables(spark, data_dir)
+    return of.offer_comparison(t.usage, t.pricing, choose_analysis_window(period_status(t.usage)))
