@@ -514,3 +514,19 @@ def plan_offer_comparison(spark, data_dir):
     """Every compute-plan term and payment option sized over the analysis window, ranked."""
     t = load_tables(spark, data_dir)
     return of.offer_comparison(t.usage, t.pricing, choose_analysis_window(period_status(t.usage)))
+
+
+def _database_basket(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    window = choose_analysis_window(period_status(t.usage))
+    return bk.size_basket(t.usage, t.pricing, window, bk.DATABASE_TIERS, bk.is_database_scope())
+
+
+def database_basket(spark, data_dir):
+    """RDS reserved instances before the database savings plan, sized in application order."""
+    return bk.basket_table(_database_basket(spark, data_dir))
+
+
+def database_basket_summary(spark, data_dir):
+    """Database basket totals per tier against the database plan alone, with the overlap check."""
+    return bk.basket_summary(_database_basket(spark, data_dir))
