@@ -7,6 +7,8 @@ are then reshaped, so the table is scanned once per family of checks.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,15 +60,51 @@ from cost_usage
 """
 
 
+_CHECK_COLUMNS = ("billing_period", "cost_type", "timestamp", "usage_amount", "on_demand_cost", "amortized_cost")
+_HOURLY_CHECKS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def hourly_checks(usage: DataFrame) -> DataFrame:
+    """Per billing period, cost type and hour: rows, first/last timestamp and value-check counts.
+
+    This one pass over the fact table feeds the readiness gate, the period
+    completeness table and the readiness metrics, which jobs call one after
+    another on the same frame.  Its size is bounded by periods x cost types x
+    hours whatever the row count, so it is persisted once per usage frame.
+    """
+    cached = _HOURLY_CHECKS.get(usage)
+    if cached is None:
+        cached = usage.groupBy("billing_period", "cost_type", hour_of("timestamp").alias("_hour")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("timestamp").alias("_first"),
+            F.max("timestamp").alias("_last"),
+            count_where(hour_of("timestamp") != F.col("timestamp")).alias("off_hour"),
+            count_where(F.col("usage_amount") < 0).alias("negative_usage_amount"),
+            count_where(F.col("on_demand_cost") < 0).alias("negative_on_demand_cost"),
+            count_where(is_non_finite("amortized_cost")).alias("non_finite_amortized_cost"),
+        ).persist()
+        _HOURLY_CHECKS[usage] = cached
+    return cached
+
+
+def _has_check_columns(usage: DataFrame) -> bool:
+    return set(_CHECK_COLUMNS) <= set(usage.columns)
+
+
 def billing_period_completeness(usage: DataFrame) -> DataFrame:
     """Per billing period: first/last timestamp, distinct hours vs calendar hours.
 
     Distinct hours are counted by grouping on (period, hour) first; that
     aggregate has at most periods x hours rows, so the second step is tiny.
     """
-    per_hour = usage.groupBy("billing_period", hour_of("timestamp").alias("_hour")).agg(
-        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
-    )
+    if _has_check_columns(usage):
+        per_hour = hourly_checks(usage).groupBy("billing_period", "_hour").agg(
+            F.min("_first").alias("_first"), F.max("_last").alias("_last")
+        )
+    else:
+        per_hour = usage.groupBy("billing_period", hour_of("timestamp").alias("_hour")).agg(
+            F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+        )
     return (
         per_hour.groupBy("billing_period")
         .agg(
@@ -190,16 +228,12 @@ def _missing_columns(df: DataFrame, required: tuple[str, ...]) -> list[str]:
 
 
 def usage_check_counts(usage: DataFrame) -> DataFrame:
-    """Per cost type, counts of every usage value check, in one scan.
+    """Per cost type, counts of every usage value check, from the shared hourly pass.
 
     The result has one row per distinct cost type, so it is small.
     """
-    return usage.groupBy("cost_type").agg(
-        count_where(hour_of("timestamp") != F.col("timestamp")).alias("off_hour"),
-        count_where(F.col("usage_amount") < 0).alias("negative_usage_amount"),
-        count_where(F.col("on_demand_cost") < 0).alias("negative_on_demand_cost"),
-        count_where(is_non_finite("amortized_cost")).alias("non_finite_amortized_cost"),
-    )
+    checks = ("off_hour", "negative_usage_amount", "negative_on_demand_cost", "non_finite_amortized_cost")
+    return hourly_checks(usage).groupBy("cost_type").agg(*[F.sum(c).cast("bigint").alias(c) for c in checks])
 
 
 USAGE_VALUE_DETAILS = {
@@ -294,10 +328,16 @@ def readiness_metrics(usage: DataFrame, pricing: DataFrame) -> DataFrame:
         count_where(F.col("severity") == "fatal").cast("bigint").alias("fatal_issues"),
         count_where(F.col("severity") == "warning").cast("bigint").alias("warning_issues"),
     )
-    usage_counts = usage.agg(
-        F.count(F.lit(1)).cast("bigint").alias("usage_rows"),
-        count_where(hour_of("timestamp") != F.col("timestamp")).cast("bigint").alias("normalized_rows"),
-    )
+    if _has_check_columns(usage):
+        usage_counts = hourly_checks(usage).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("usage_rows"),
+            F.coalesce(F.sum("off_hour"), F.lit(0)).cast("bigint").alias("normalized_rows"),
+        )
+    else:
+        usage_counts = usage.agg(
+            F.count(F.lit(1)).cast("bigint").alias("usage_rows"),
+            count_where(hour_of("timestamp") != F.col("timestamp")).cast("bigint").alias("normalized_rows"),
+        )
     pricing_counts = pricing.agg(F.count(F.lit(1)).cast("bigint").alias("pricing_rows"))
     periods = billing_period_completeness(usage).where(F.col("billing_period").isNotNull()).agg(
         F.array_sort(F.collect_list(F.when(F.col("is_complete"), F.col("billing_period")))).alias("complete_periods"),
