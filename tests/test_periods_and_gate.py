@@ -1,12 +1,17 @@
 """Window choice, window specs, quarantine reasons and the readiness gate."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from spendcurve.operators import pricing as pr
 from spendcurve.operators import readiness as rd
-from spendcurve.operators.periods import build_window_specs, choose_analysis_window, choose_backtest_window
+from spendcurve.operators.periods import (
+    build_window_specs,
+    choose_analysis_window,
+    choose_backtest_window,
+    period_status,
+)
 from tests.test_late import USAGE_SCHEMA
 
 
@@ -101,3 +106,29 @@ def test_ready_view_is_idempotent(spark):
     assert once.columns == twice.columns
     r = once.first()
     assert r["analysis_timestamp"] == datetime(2025, 1, 1) and r["timestamp_was_normalized"]
+
+
+def test_gate_completeness_and_metrics_share_one_hourly_pass(spark):
+    # made-up rows: every hour of January, one repeated row, a null timestamp,
+    # a null cost type, an off-hour unused fee, and two hours of February
+    january = [_row(datetime(2025, 1, 1) + timedelta(hours=h), "On Demand Usage") for h in range(31 * 24)]
+    odd = [
+        _row(datetime(2025, 1, 3, 5), "On Demand Usage"),
+        _row(None, "On Demand Usage"),
+        _row(datetime(2025, 1, 4, 6), None),
+        _row(datetime(2025, 1, 9, 7, 15), "Unused Commitment"),
+    ]
+    february = [r[:1] + ("2025-02",) + r[2:] for r in
+                (_row(datetime(2025, 2, 1, h), "On Demand Usage") for h in (0, 1))]
+    usage = _usage(spark, january + odd + february)
+    assert rd.hourly_checks(usage) is rd.hourly_checks(usage)
+    assert period_status(usage) == [("2025-01", True), ("2025-02", False)]
+    warnings = rd.assert_ready(usage, _pricing(spark))
+    assert len(warnings) == 1 and "Unused Commitment: 1" in warnings[0]
+    metrics = rd.readiness_metrics(usage, _pricing(spark)).first()
+    assert metrics["usage_rows"] == len(january) + len(odd) + len(february)
+    assert metrics["normalized_rows"] == 1
+    completeness = {r["billing_period"]: r for r in rd.billing_period_completeness(usage).collect()}
+    assert completeness["2025-01"]["observed_hours"] == 31 * 24
+    assert completeness["2025-01"]["last_timestamp"] == datetime(2025, 1, 31, 23)
+    assert completeness["2025-02"]["observed_hours"] == 2
