@@ -161,6 +161,15 @@ def choose_backtest_window(complete: list[str], months_back: int = 9) -> tuple[s
     return anchor, forward
 
 
+def choose_holdout_windows(complete: list[str], months: int = 3) -> tuple[PeriodWindow, PeriodWindow]:
+    """A sizing window of ``months`` complete periods and the ``months`` complete periods after it."""
+    if len(complete) < 2 * months:
+        raise ValueError(f"a holdout needs {2 * months} complete billing periods, found {len(complete)}")
+    forward = tuple(complete[-months:])
+    sizing = tuple(complete[-2 * months:-months])
+    return PeriodWindow("sizing", sizing, "sizing"), PeriodWindow("forward", forward, "forward")
+
+
 def backtest_window_frame(spark: SparkSession, anchor: str, forward: tuple[str, ...]) -> DataFrame:
     rows = [(anchor, "anchor")] + [(p, "forward") for p in forward]
     return spark.createDataFrame(rows, "billing_period string, role string")

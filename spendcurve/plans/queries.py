@@ -35,6 +35,8 @@ from spendcurve.operators.periods import (
     build_window_specs,
     choose_analysis_window,
     choose_backtest_window,
+    choose_holdout_windows,
+    complete_periods,
     period_status,
     window_specs_frame,
 )
@@ -516,6 +518,22 @@ def plan_offer_comparison(spark, data_dir):
     return of.offer_comparison(t.usage, t.pricing, choose_analysis_window(period_status(t.usage)))
 
 
+def _basket_backtest(spark, data_dir):
+    t = load_tables(spark, data_dir)
+    sizing, forward = choose_holdout_windows(complete_periods(t.usage))
+    return bk.backtest_basket(t.usage, t.pricing, sizing, forward)
+
+
+def basket_backtest(spark, data_dir):
+    """Each instrument of the basket and of the plan alone, sized on three months and held over the next three."""
+    return bk.backtest_table(_basket_backtest(spark, data_dir))
+
+
+def basket_backtest_summary(spark, data_dir):
+    """Basket and plan-alone totals per tier: net savings when sized and over the following three months."""
+    return bk.backtest_summary(_basket_backtest(spark, data_dir))
+
+
 def _database_basket(spark, data_dir):
     t = load_tables(spark, data_dir)
     window = choose_analysis_window(period_status(t.usage))
