@@ -52,7 +52,11 @@ def running_totals(
     """
     buckets = buckets or default_buckets(df)
     splits = bucket_splits(df, key, buckets)
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket", handleInvalid="keep").transform(df)
+    if len(splits) < 3:
+        # No inner split point (one bucket asked for, or no rows): everything is one bucket.
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket", handleInvalid="keep").transform(df)
     totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
