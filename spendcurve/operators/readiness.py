@@ -84,9 +84,19 @@ def hourly_checks(usage: DataFrame) -> DataFrame:
             count_where(is_non_finite("amortized_cost")).alias("non_finite_amortized_cost"),
         ).persist()
         _HOURLY_CHECKS[usage] = cached
+        # Release the cached aggregate with its usage frame, so a long-lived session does not collect them.
+        weakref.finalize(usage, _release, cached).atexit = False
     return cached
 
 
+def _release(frame: DataFrame) -> None:
+    try:
+        frame.unpersist()
+    except Exception:
+        # The session may already be gone; there is nothing left to release then.
+        return
+
+
 def _has_check_columns(usage: DataFrame) -> bool:
     return set(_CHECK_COLUMNS) <= set(usage.columns)
 

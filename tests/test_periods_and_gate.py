@@ -1,5 +1,6 @@
 """Window choice, window specs, quarantine reasons and the readiness gate."""
 
+import gc
 from datetime import datetime, timedelta
 
 import pytest
@@ -132,3 +133,12 @@ def test_gate_completeness_and_metrics_share_one_hourly_pass(spark):
     assert completeness["2025-01"]["observed_hours"] == 31 * 24
     assert completeness["2025-01"]["last_timestamp"] == datetime(2025, 1, 31, 23)
     assert completeness["2025-02"]["observed_hours"] == 2
+
+
+def test_shared_pass_is_released_with_its_usage_frame(spark):
+    usage = _usage(spark, [_row(datetime(2025, 1, 1), "On Demand Usage")])
+    checks = rd.hourly_checks(usage)
+    assert checks.is_cached
+    del usage
+    gc.collect()
+    assert not checks.is_cached
