@@ -18,51 +18,55 @@ from spendcurve.session import require_checkpoint_dir
 # sizes fit in one row; each holds about 1 / 2 ** HASH_BITS of the bytes, or all copies of a text.
 HASH_BITS = 14
 
-# Input: one row with groups = array<struct<id, size>> in order, total, and the number of shards.
-# capacity: the smallest that suffices. latest: for each shard from the last one, where it starts
-# at the earliest, as bytes before it. starts: ids of the groups at which shards 1, 2, ... start.
-# A shard closes when it is full, or when it has its fair part of what is left and the rest fits.
-CUTS_SQL = """
-WITH searched AS (
-  SELECT groups, total, shards,
-    aggregate(
-      sequence(1, 63),
-      named_struct('low', greatest(array_max(groups.size), total div shards), 'high', total),
-      (range, step) -> if(range.low >= range.high, range,
-        element_at(transform(array((range.low + range.high) div 2), capacity ->
-          if(aggregate(groups.size, named_struct('shards', 1, 'fill', 0L),
-               (packed, size) -> if(packed.fill + size <= capacity,
-                 named_struct('shards', packed.shards, 'fill', packed.fill + size),
-                 named_struct('shards', packed.shards + 1, 'fill', size)),
-               packed -> packed.shards <= shards),
-            named_struct('low', range.low, 'high', capacity),
-            named_struct('low', capacity + 1, 'high', range.high))), 1)),
-      range -> range.low) AS capacity
-  FROM {sizes}),
-bounded AS (
-  SELECT *,
-    aggregate(
-      reverse(groups.size),
-      named_struct('before', total, 'fill', 0L, 'starts', cast(array() AS array<bigint>)),
-      (packed, size) -> if(packed.fill + size <= capacity,
-        named_struct('before', packed.before - size, 'fill', packed.fill + size, 'starts', packed.starts),
-        named_struct('before', packed.before - size, 'fill', size, 'starts', packed.starts || array(packed.before))),
-      packed -> packed.starts) AS latest
-  FROM searched)
-SELECT capacity,
-  aggregate(
-    groups,
-    named_struct('before', 0L, 'fill', 0L, 'starts', cast(array() AS array<int>)),
-    (packed, group) -> if(
-      packed.fill > 0 AND (packed.fill + group.size > capacity
-        OR (size(packed.starts) < shards - 1
-          AND packed.before >= coalesce(get(latest, shards - 2 - size(packed.starts)), 0L)
-          AND packed.fill + group.size / 2
-            > (total - packed.before + packed.fill) / (shards - size(packed.starts)))),
-      named_struct('before', packed.before + group.size, 'fill', group.size, 'starts', packed.starts || array(group.id)),
-      named_struct('before', packed.before + group.size, 'fill', packed.fill + group.size, 'starts', packed.starts)),
-    packed -> packed.starts) AS starts
-FROM bounded
+# The statements read one row: groups, an array of (id, size) in order, and total. Each takes what the one before found
+# as a parameter, since Spark would compute a column of the same statement anew wherever a lambda uses it.
+
+# The smallest capacity for which packing the groups in order needs no more than the given shards.
+CAPACITY_SQL = """
+SELECT aggregate(
+  sequence(1, 63),
+  named_struct('low', greatest(array_max(groups.size), total div :shards), 'high', total),
+  (range, step) -> if(range.low >= range.high, range,
+    element_at(transform(array((range.low + range.high) div 2), capacity ->
+      if(aggregate(groups.size, named_struct('shards', 1, 'fill', 0L),
+           (packed, size) -> if(packed.fill + size <= capacity,
+             named_struct('shards', packed.shards, 'fill', packed.fill + size),
+             named_struct('shards', packed.shards + 1, 'fill', size)),
+           packed -> packed.shards <= :shards),
+        named_struct('low', range.low, 'high', capacity),
+        named_struct('low', capacity + 1, 'high', range.high))), 1)),
+  range -> range.low) AS capacity
+FROM {row}
+"""
+
+# Where each shard starts at the earliest, the last shard first, as bytes before it: packs the groups from the end.
+EARLIEST_SQL = """
+SELECT aggregate(
+  reverse(groups.size),
+  named_struct('before', total, 'fill', 0L, 'starts', cast(array() AS array<bigint>)),
+  (packed, size) -> if(packed.fill + size <= :capacity,
+    named_struct('before', packed.before - size, 'fill', packed.fill + size, 'starts', packed.starts),
+    named_struct('before', packed.before - size, 'fill', size, 'starts', packed.starts || array(packed.before))),
+  packed -> packed.starts) AS earliest
+FROM {row}
+"""
+
+# The ids at which shards 1, 2, ... start. A shard closes when it is full, or when it has its fair part of what is left
+# and the rest fits into the other shards.
+STARTS_SQL = """
+SELECT aggregate(
+  groups,
+  named_struct('before', 0L, 'fill', 0L, 'starts', cast(array() AS array<int>)),
+  (packed, group) -> if(
+    packed.fill > 0 AND (packed.fill + group.size > :capacity
+      OR (size(packed.starts) < :shards - 1
+        AND packed.before >= coalesce(get(:earliest, :shards - 2 - size(packed.starts)), 0L)
+        AND packed.fill + group.size / 2
+          > (total - packed.before + packed.fill) / (:shards - size(packed.starts)))),
+    named_struct('before', packed.before + group.size, 'fill', group.size, 'starts', packed.starts || array(group.id)),
+    named_struct('before', packed.before + group.size, 'fill', packed.fill + group.size, 'starts', packed.starts)),
+  packed -> packed.starts) AS starts
+FROM {row}
 """
 
 
@@ -71,13 +75,18 @@ def cut_points(sizes: DataFrame, shards: int) -> tuple[int, list[int]]:
 
     No rows give capacity 0 and no cuts.
     """
-    one_row = sizes.agg(
-        F.array_sort(F.collect_list(F.struct(F.col("id").cast("int").alias("id"), F.col("size").cast("long").alias("size")))).alias("groups"),
+    row = sizes.agg(
+        F.sort_array(F.collect_list(F.struct(F.col("id").cast("int").alias("id"), F.col("size").cast("long").alias("size"))))
+        .alias("groups"),
         F.sum("size").cast("long").alias("total"),
-        F.lit(shards).alias("shards"),
-    ).where("total > 0")
-    cuts = sizes.sparkSession.sql(CUTS_SQL, sizes=one_row).first()
-    return (cuts.capacity, list(cuts.starts)) if cuts else (0, [])
+    ).where("total > 0").checkpoint()
+    sql = sizes.sparkSession.sql
+    found = sql(CAPACITY_SQL, {"shards": shards}, row=row).first()
+    if not found:
+        return 0, []
+    earliest = sql(EARLIEST_SQL, {"capacity": found.capacity}, row=row).first().earliest
+    values = {"shards": shards, "capacity": found.capacity, "earliest": earliest or [0]}
+    return found.capacity, sql(STARTS_SQL, values, row=row).first().starts
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:
