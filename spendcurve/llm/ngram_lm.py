@@ -37,8 +37,8 @@ class Model:
     """``counts`` has each distinct training token's hash and number (key, n); the rest is the automaton.
 
     ``words`` are the sorted hashes of the frequent words, which are known by
-    their places. ``arcs`` maps a state and a word to the weight and the next
-    state, ``failures`` a state to its backoff weight and its suffix. State 0 is the empty n-gram.
+    their places. ``arcs`` has, for each state, the words' weights and next states,
+    and ``failures`` each state's backoff weight and its suffix. State 0 is the empty n-gram.
     """
 
     counts: DataFrame
@@ -46,8 +46,8 @@ class Model:
     distinct: int
     words: np.ndarray
     start: int
-    arcs: dict[int, tuple[float, int]]
-    failures: dict[int, tuple[float, int]]
+    arcs: list[dict[int, tuple[float, int]]]
+    failures: list[tuple[float, int]]
 
     @property
     def all_counts(self) -> float:
@@ -120,7 +120,7 @@ def learn(docs: DataFrame, order: int = 3, least_share: float = LEAST_SHARE) ->
         grams = [(*grams[key >> ID_BITS], key & (1 << ID_BITS) - 1) for key, _ in rows]
         found |= zip(grams, (n for _, n in rows))
 
-    model = Model(counts, tokens, distinct, words, 0, {}, {})
+    model = Model(counts, tokens, distinct, words, 0, [], [])
     add_states(model, found, end)
     return model
 
@@ -152,19 +152,18 @@ def add_states(model: Model, grams: dict[tuple[int, ...], int], end: int) -> Non
             gram = gram[1:]
         return states[gram]
 
+    model.arcs = [{} for _ in states]
     for gram in grams:
-        model.arcs[states[gram[:-1]] << ID_BITS | gram[-1]] = log10(share(gram)), state(gram)
-    for gram, (here, below) in left.items():
-        if gram:
-            model.failures[states[gram]] = log10(max(here, 1e-12) / max(below, 1e-12)), state(gram[1:])
+        model.arcs[states[gram[:-1]]][gram[-1]] = log10(share(gram)), state(gram)
+    model.failures = [(log10(max(here, 1e-12) / max(below, 1e-12)), state(gram[1:])) for gram, (here, below) in left.items()]
     model.start = state((end,))
 
 
-def walk(words: np.ndarray, state: int, arcs: dict, failures: dict) -> float:
+def walk(words: np.ndarray, state: int, arcs: list[dict], failures: list[tuple]) -> float:
     """The log10 probability that the automaton gives to a text's frequent words, and to where the others stand."""
     total = 0.0
     for word in words.tolist():
-        while (arc := arcs.get(state << ID_BITS | word)) is None and state:
+        while (arc := arcs[state].get(word)) is None and state:
             weight, state = failures[state]
             total += weight
         if arc:
@@ -185,7 +184,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def walked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, *automaton = shared.value
-        single = np.array([automaton[1][word][0] for word in range(len(known))])
+        single = np.array([automaton[1][0][word][0] for word in range(len(known))])
         for texts in batches:
             rows, rare = [], [np.array([], "uint64")]
             for text in texts:
