@@ -6,7 +6,6 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,8 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unlike Python, the pattern does not count the characters 1C to 1F as white space.
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
-# Distinct words, and pieces of words, whose ids a Python worker keeps; so its memory is bounded.
-KNOWN_WORDS = 300_000
+# Distinct words whose ids a task remembers; so its memory is bounded. Frequent words are among the first.
+KNOWN_WORDS = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,20 +70,19 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
         ranks, known = shared.value, {}
         words, pieces = re.compile(WORD_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
 
-        @lru_cache(KNOWN_WORDS)
-        def piece_ids(piece: str) -> list[int]:
-            data = piece.encode()
-            return [ranks[data]] if data in ranks else [ranks[part] for part in merged(data, ranks)]
+        def merged_ids(word: str) -> list[int]:
+            parts = (piece.encode() for piece in pieces(word))
+            return [ranks[t] for part in parts for t in ((part,) if part in ranks else merged(part, ranks))]
 
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
             for text in texts:
                 for word in words(text.as_py() or ""):
                     if (word_ids := known.get(word)) is None:
-                        if len(known) >= KNOWN_WORDS:
-                            known.clear()
-                        word_ids = known[word] = array("i", (i for piece in pieces(word) for i in piece_ids(piece)))
-                    ids += word_ids
+                        word_ids = merged_ids(word)
+                        if len(known) < KNOWN_WORDS:
+                            known[word] = word_ids
+                    ids.extend(word_ids)
                 ends.append(len(ids))
             yield pa.ListArray.from_arrays(*(pa.array(np.array(part, "int32")) for part in (ends, ids)))
 
