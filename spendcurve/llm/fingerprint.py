@@ -49,8 +49,10 @@ def fingerprint(text: Column) -> Column:
         )
 
     def vector(pieces: Column) -> Column:
-        words = (_bound(F.transform(pieces, lambda p, s=seed: F.xxhash64(p, F.lit(s))), summed) for seed in range(SEEDS))
-        return F.concat(F.array(F.size(pieces).cast("long")), *words)
+        def words(seed: int) -> Column:
+            return _bound(F.transform(pieces, lambda piece: F.xxhash64(piece, F.lit(seed))), summed)
+
+        return F.concat(F.array(F.size(pieces).cast("long")), *map(words, range(SEEDS)))
 
     return _bound(paragraphs, vector)
 
