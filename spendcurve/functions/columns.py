@@ -13,8 +13,16 @@ def col(c: str | Column) -> Column:
 
 
 def hour_of(ts: str | Column) -> Column:
-    """Timestamp truncated to the start of its hour, kept without time zone."""
-    return F.date_trunc("hour", col(ts)).cast("timestamp_ntz")
+    """Timestamp truncated to the start of its hour; the session's time zone plays no part."""
+    local = col(ts).cast("timestamp_ntz")
+    return local - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.date_part(F.lit("MINUTE"), local), F.date_part(F.lit("SECOND"), local)
+    )
+
+
+def hours_between(start: str | Column, end: str | Column) -> Column:
+    """Hours from one timestamp without time zone to another, as a double."""
+    return (col(end) - col(start)).cast("interval second").cast("decimal(20,6)").cast("double") / 3600
 
 
 def is_finite(c: str | Column) -> Column:

@@ -40,7 +40,7 @@ def exact_duplicates(usage: DataFrame, sample: int = SAMPLE_SIZE) -> DataFrame:
     columns = usage.columns
     groups = (
         usage.groupBy(*columns).agg(F.count(F.lit(1)).alias("duplicate_instances")).where("duplicate_instances > 1")
-    ).persist()
+    )
     surplus = groups.agg(F.coalesce(F.sum(F.col("duplicate_instances") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
     top = groups.orderBy(F.desc("duplicate_instances"), *[F.asc_nulls_last(c) for c in columns]).limit(sample)
     # ``surplus`` is a one-row aggregate.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions import vocab
-from spendcurve.functions.columns import hour_of
+from spendcurve.functions.columns import hour_of, hours_between
 from spendcurve.operators.readiness import billing_period_completeness
 
 IDENTITY = (
@@ -74,7 +74,7 @@ def late_arrival_profile(usage: DataFrame, late: DataFrame) -> DataFrame:
     restated = others.join(usage, _null_safe(others, usage, ident), "left_semi").withColumn("kind", F.lit("restated"))
     new = others.join(usage, _null_safe(others, usage, ident), "left_anti").withColumn("kind", F.lit("new"))
     rows = resent.unionByName(restated).unionByName(new)
-    delay = (F.unix_micros(F.col("delivered_at").cast("timestamp")) - F.unix_micros(F.col("timestamp").cast("timestamp"))) / 3.6e9
+    delay = hours_between("timestamp", "delivered_at")
     return rows.groupBy("billing_period", "kind").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_rows"),
         F.max(delay).alias("max_delay_hours"),

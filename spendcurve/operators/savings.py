@@ -156,7 +156,7 @@ def _top(df: DataFrame, driver: str, name: str, value: str, k: int) -> DataFrame
 
 def savings_drivers(rows: DataFrame) -> DataFrame:
     """Leading families by realized savings and waste, top services, top spot family."""
-    families = savings_by_instrument(rows).persist()
+    families = savings_by_instrument(rows)
     services = savings_by_service(rows)
     parts = [
         _top(families, "instrument_savings", "instrument_family", "commitment_realized_savings", 3),

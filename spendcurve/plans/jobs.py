@@ -107,8 +107,8 @@ def data_readiness(usage: DataFrame, pricing: DataFrame) -> JobResult:
 def effective_savings(usage: DataFrame, pricing: DataFrame | None = None, gate: bool = True) -> JobResult:
     warnings = rd.assert_ready(usage, pricing) if (gate and pricing is not None) else []
     periods = [p for p, ok in period_status(usage) if ok]
-    rows = sv.complete_rows(usage, periods).persist()
-    monthly = sv.monthly_savings(rows).orderBy("billing_period").persist()
+    rows = sv.complete_rows(usage, periods)
+    monthly = sv.monthly_savings(rows).orderBy("billing_period")
     headline = sv.effective_savings_headline(rows, periods)
     gap = sv.bridge_reconciliation(monthly).agg(F.max("gap").alias("reconciliation_gap"))
     negative = monthly.agg(F.count_if(F.col("savings") < 0).alias("negative_savings_months"))
@@ -274,8 +274,8 @@ def audit_state(usage: DataFrame, pricing: DataFrame | None, months: int = 3, ga
         rd.assert_ready(usage, pricing)
     window = choose_analysis_window(period_status(usage), months)
     rows = au.window_rows(usage, list(window.periods))
-    audit = au.audit_rows(rows).persist()
-    inventory = au.commitment_inventory(audit, rows).persist()
+    audit = au.audit_rows(rows)
+    inventory = au.commitment_inventory(audit, rows)
     return AuditState(window, rows, audit, inventory)
 
 
@@ -379,7 +379,9 @@ def finding_flags(usage: DataFrame, pricing: DataFrame, months: int = 3, months_
     sens = window_sensitivity(usage, pricing, gate=False).payload().first()
     flags.append(("windows", "regime_shift" if sens["regime_shift"] else "largest_jump"))
 
-    try:
+    if sum(ok for _, ok in status) < months_back + 2:  # too short a history for a backtest
+        flags.append(("backtest", "none"))
+    else:
         report = {r["scenario"]: r for r in baseline_backtest(usage, pricing, months_back, gate=False).main.collect()}
         b, o = report["baseline"], report["optimal"]
         flags.append(("backtest", _first([
@@ -387,8 +389,6 @@ def finding_flags(usage: DataFrame, pricing: DataFrame, months: int = 3, months_
              and (o["coverage"] or 0) - (b["coverage"] or 0) > 0.05, "growth"),
             ((b["waste"] or 0) > 0, "regime"),
         ])))
-    except ValueError:
-        flags.append(("backtest", "insufficient_history"))
 
     # The inventory grows with the number of commitments: reduce it in Spark to one row.
     audit = commitment_audit(usage, pricing, months, gate=False).table("commitment_inventory").agg(

@@ -74,9 +74,16 @@ def numeric_value_checks(spark, data_dir):
     return rd.numeric_value_checks(t.usage, t.pricing)
 
 
-def data_readiness_report(spark, data_dir):
+def _report(job: jobs.JobResult, name: str, out_dir: str | None) -> DataFrame:
+    """A whole job's main table; with ``out_dir``, all its tables and metrics are written there too."""
+    if out_dir:
+        job.write(out_dir, name)
+    return job.main
+
+
+def data_readiness_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
-    return rd.data_quality_issues(t.usage, t.pricing)
+    return _report(jobs.data_readiness(t.usage, t.pricing), "data_quality_issues", out_dir)
 
 
 def readiness_metrics(spark, data_dir):
@@ -196,9 +203,9 @@ def _complete_rows(spark, data_dir):
     return sv.complete_rows(usage, periods), periods
 
 
-def effective_savings_report(spark, data_dir):
+def effective_savings_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
-    return jobs.effective_savings(t.usage, t.pricing).main
+    return _report(jobs.effective_savings(t.usage, t.pricing), "monthly_savings", out_dir)
 
 
 def effective_savings_headline(spark, data_dir):
@@ -329,9 +336,9 @@ def optimum_profile(spark, data_dir):
     return jobs.optimum_profile(study, pr.optimizer_warnings(study.priced, study.pricing))
 
 
-def optimal_commitment_report(spark, data_dir):
+def optimal_commitment_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
-    return jobs.optimal_commitment(t.usage, t.pricing).main
+    return _report(jobs.optimal_commitment(t.usage, t.pricing), "optimal_commitment", out_dir)
 
 
 # -- sensitivity -------------------------------------------------------------------------
@@ -341,9 +348,9 @@ def monthly_regime(spark, data_dir):
     return se.monthly_regime(t.usage, t.pricing, _complete(t.usage))
 
 
-def window_sensitivity_report(spark, data_dir):
+def window_sensitivity_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
-    return jobs.window_sensitivity(t.usage, t.pricing).main
+    return _report(jobs.window_sensitivity(t.usage, t.pricing), "window_sensitivity", out_dir)
 
 
 def regime_change(spark, data_dir):
@@ -360,9 +367,9 @@ def baseline_commitment(spark, data_dir):
     return bt.baseline_commitment(usage, anchor)
 
 
-def baseline_backtest_report(spark, data_dir):
+def baseline_backtest_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
-    return jobs.baseline_backtest(t.usage, t.pricing).main
+    return _report(jobs.baseline_backtest(t.usage, t.pricing), "baseline_backtest", out_dir)
 
 
 def backtest_monthly(spark, data_dir):
@@ -431,10 +438,10 @@ def current_posture(spark, data_dir):
     return result.table("current_posture")
 
 
-def coverage_utilization_frontier_report(spark, data_dir):
+def coverage_utilization_frontier_report(spark, data_dir, out_dir=None):
     t = load_tables(spark, data_dir)
     result, _, _ = jobs.frontier(t.usage, t.pricing)
-    return result.main
+    return _report(result, "frontier", out_dir)
 
 
 # -- late deliveries -------------------------------------------------------------------------

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Cost exports may store nanosecond timestamps, which Spark reads as whole numbers only; the readers convert them.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 

@@ -42,7 +42,8 @@ def _normalise_timestamps(df: DataFrame) -> DataFrame:
     for name in TIMESTAMP_COLUMNS:
         kind = types.get(name)
         if kind == "bigint":
-            changes[name] = F.timestamp_micros(F.col(name) / 1000).cast("timestamp_ntz")
+            seconds = (F.expr(f"`{name}` div 1000") / F.lit(1_000_000)).cast("decimal(18,6)")
+            changes[name] = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
         elif kind == "timestamp":
             changes[name] = F.col(name).cast("timestamp_ntz")
     return df.withColumns(changes) if changes else df

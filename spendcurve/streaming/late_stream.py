@@ -2,8 +2,8 @@
 
 The stream reads the late-delivery parquet files.  Each micro-batch is landed
 under its batch id (overwritten if the batch is replayed after a restart, so
-nothing is applied twice); then the hourly table is recomputed for the billing
-periods the batch touched, from every landed delivery, keeping per line
+nothing is applied twice); then the hourly table is recomputed for the months
+the batch touched, from every landed delivery, keeping per line
 identity only its latest delivery (exact repeats once).  Because "latest per
 identity" is associative, the result does not depend on how the stream is cut
 into batches.
@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcurve.functions.columns import hour_of
 from spendcurve.operators.late import current_hourly, latest_deliveries
 from spendcurve.sources.tables import LATE_TABLE
 
@@ -29,11 +30,12 @@ def _land_and_refresh(out_dir: str):
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(landed))
-        touched = [r[0] for r in batch.select("billing_period").distinct().collect()]  # periods: one per month
+        month = F.date_format(hour_of("timestamp"), "yyyy-MM")  # as the hourly table is stored, whatever the billing period
+        touched = [r[0] for r in batch.select(month).distinct().collect()]
         if not touched:
             return
         lines = latest_deliveries(spark.read.parquet(landed).drop("batch_id"))
-        current = current_hourly(lines.where(F.col("billing_period").isin(touched))).withColumn(
+        current = current_hourly(lines.where(month.isin(touched))).withColumn(
             "period", F.date_format("hour", "yyyy-MM")
         )
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

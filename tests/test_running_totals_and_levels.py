@@ -72,8 +72,7 @@ def test_line_count_sketch_is_close_to_the_exact_count(spark):
     for period, account, lines, count in exact:
         r = got[(period, account)]
         assert r["row_count"] == count
-        # rsd 0.02: allow four standard errors
-        assert abs(r["approx_lines"] - lines) <= max(2, 0.08 * lines)
+        assert abs(r["approx_lines"] - lines) <= 0.05 * lines
 
 
 REBUILD = ("timestamp timestamp_ntz, commitment_key string, cost_type string, amortized_cost double, "
