@@ -7,9 +7,11 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unlike Python, the pattern does not count the characters 1C to 1F as white space.
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
-# Distinct words whose ids a task remembers; so its memory is bounded. Frequent words are among the first.
+# Distinct words whose ids a task remembers before it starts anew; so its memory is bounded.
 KNOWN_WORDS = 600_000
 
 
@@ -77,13 +79,14 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
             for text in texts:
-                for word in words(text.as_py() or ""):
-                    if (word_ids := known.get(word)) is None:
-                        word_ids = merged_ids(word)
-                        if len(known) < KNOWN_WORDS:
-                            known[word] = word_ids
-                    ids.extend(word_ids)
+                found = words(text.as_py() or "")
+                for word in found:
+                    if word not in known:
+                        known[word] = merged_ids(word)
+                ids.extend(chain.from_iterable(map(known.__getitem__, found)))
                 ends.append(len(ids))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
             yield pa.ListArray.from_arrays(*(pa.array(np.array(part, "int32")) for part in (ends, ids)))
 
     return F.arrow_udf(encoded, "array<int>")(text)
@@ -94,10 +97,15 @@ def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     shared = spark.sparkContext.broadcast([token for token, _ in sorted(ranks.items(), key=lambda item: item[1])])
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
-        for arrays in batches:
-            yield pa.array(
-                (b"".join(map(token, one.values.to_pylist())) if one.is_valid else None for one in arrays), pa.binary()
-            )
+        tokens = pa.array(shared.value, pa.binary())
+        for lists in batches:
+            pieces = tokens.take(lists.flatten())
+            # The pieces lie one after another, so a text's bytes reach from its first piece to that of the next text.
+            _, starts, data = pieces.buffers()
+            starts = np.frombuffer(starts, "int32")[: len(pieces) + 1] if len(pieces) else np.zeros(1, "int32")
+            lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            ends = starts[np.concatenate([[0], np.cumsum(lengths)]).astype("int64")]
+            whole = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+            yield pc.if_else(lists.is_valid(), whole, None)
 
     return F.arrow_udf(decoded, "binary")(ids)
