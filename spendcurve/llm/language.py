@@ -8,6 +8,7 @@ distance: the sum, over the text's n-grams, of how far their ranks differ.
 from __future__ import annotations
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ PROFILE_SIZE = 300
 LONGEST_GRAM = 3
 UNKNOWN = "und"
 BITS = 21  # of a code point
+COUNTED_CHARS = 2_000_000  # of one language are counted at once, to bound memory
 
 
 def letter_table() -> np.ndarray:
@@ -50,16 +52,22 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     of them together are small.
     """
 
+    def counts(lang: str, texts: list[str], letters: np.ndarray) -> pa.RecordBatch:
+        grams, n = gram_counts(" ".join(texts), letters)
+        columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = letter_table()
+        letters, waiting, chars = letter_table(), defaultdict(list), Counter()
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            for lang in dict.fromkeys(langs):
-                text = " ".join(batch["text"].filter(pa.array(langs == lang)).to_pylist())
-                grams, counts = gram_counts(text, letters)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"]
-                )
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                waiting[lang].append(text.as_py())
+                chars[lang] += len(waiting[lang][-1])
+                if chars[lang] >= COUNTED_CHARS:
+                    yield counts(lang, waiting.pop(lang), letters)
+                    chars[lang] = 0
+        for lang, texts in waiting.items():
+            yield counts(lang, texts, letters)
 
     labelled = docs.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
