@@ -33,11 +33,6 @@ from spendcurve.operators.pricing import PRICED_CTES, window_ctes, with_ctes
 from spendcurve.session import require_checkpoint_dir
 
 KEY = "window_label"
-# Above this many valid rows in one (window, hour) the fill order is computed
-# by range-partitioned chunks instead of one window partition per hour.
-MAX_ROWS_PER_HOUR = 5_000_000
-# Interchangeable rows (equal discount and cost) are expanded in pieces of this size.
-EXPANSION_PIECE = 65_536
 
 
 @dataclass
@@ -48,10 +43,8 @@ class Allocation:
     hours: DataFrame
     spans: DataFrame
 
-    def persist(self) -> "Allocation":
-        self.segments = self.segments.persist()
-        self.hours = self.hours.persist()
-        return self
+    def checkpoint(self) -> "Allocation":
+        return Allocation(self.segments.checkpoint(), self.hours.checkpoint(), self.spans)
 
 
 def _fill_order() -> list[Column]:
@@ -76,125 +69,48 @@ def rows_in_spans(valid: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _segments_by_hour(rows: DataFrame) -> DataFrame:
-    """Fill order with one window partition per (window, hour)."""
-    w = Window.partitionBy(KEY, "hour").orderBy(*_fill_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_hi = rows.select(
-        KEY,
-        "hour",
-        F.row_number().over(w).alias("position"),
-        F.sum("discounted_cost").over(running).alias("hi"),
-        "discount_pct",
-        "discounted_cost",
-        "gross_savings",
-        "on_demand_cost",
-    )
-    # lo is the previous row's hi itself, so breakpoints line up bit for bit.
-    return with_hi.withColumn("lo", F.coalesce(F.lag("hi").over(w), F.lit(0.0)))
-
+def _segments(rows: DataFrame) -> DataFrame:
+    """Place every row in its hour's fill order, however many rows an hour has.
 
-def _segments_by_range(rows: DataFrame, chunks: int) -> DataFrame:
-    """Fill order for hours too large for one task.
-
-    Interchangeable rows (same hour, discount and cost) are merged into runs;
-    runs are range-partitioned on the fill order so a hot hour spreads over
-    many chunks; chunk totals give each chunk its offset; runs are expanded
-    back to rows in bounded pieces.
+    Rows are range-partitioned on the fill order, so a large hour spreads over
+    several chunks. The first row of a chunk starts from the total of the
+    chunks before it. ``rows`` must come in the same order whenever a task
+    reads them again, as checkpointed rows do.
     """
     require_checkpoint_dir(rows.sparkSession)
-    runs = rows.groupBy(KEY, "hour", "discount_pct", "discounted_cost").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("gross_savings").alias("_g"),
-        F.sum("on_demand_cost").alias("_od"),
-    )
+    order = [*_fill_order(), F.col("_row")]
+    chunk = [KEY, "hour", "_chunk"]
     ranged = (
-        runs.repartitionByRange(chunks, KEY, "hour", *_fill_order())
+        rows.withColumn("_row", F.monotonically_increasing_id())  # tells copies of a row apart
+        .repartitionByRange(KEY, "hour", *order)
         .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .checkpoint()
     )
-    order = Window.partitionBy(KEY, "hour", "_chunk").orderBy(*_fill_order())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_width", F.col("_n") * F.col("discounted_cost")).select(
-        "*",
-        F.sum("_width").over(running).alias("_in_hi"),
-        F.sum("_n").over(running).alias("_in_pos"),
-    )
-    ranged = ranged.withColumn("_in_lo", F.coalesce(F.lag("_in_hi").over(order), F.lit(0.0)))
-    chunk_totals = ranged.groupBy(KEY, "hour", "_chunk").agg(
-        F.max("_in_hi").alias("_ct"), F.max("_in_pos").alias("_cn")
+    inside = Window.partitionBy(*chunk).orderBy(*order)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Added up in fill order too, so that an hour cut in two has the same sums as a whole one.
+    totals = ranged.select(*chunk, F.sum("discounted_cost").over(running).alias("_hi")).groupBy(*chunk).agg(
+        F.max("_hi").alias("_cost"), F.count(F.lit(1)).alias("_rows")
     )
     earlier = Window.partitionBy(KEY, "hour").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_totals.select(
-        KEY,
-        "hour",
-        "_chunk",
-        F.coalesce(F.sum("_ct").over(earlier), F.lit(0.0)).alias("_off"),
-        F.coalesce(F.sum("_cn").over(earlier), F.lit(0)).alias("_poff"),
+    offsets = totals.select(
+        *chunk,
+        F.coalesce(F.sum("_cost").over(earlier), F.lit(0.0)).alias("_cost_before"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
     )
-    placed = ranged.join(offsets, on=[KEY, "hour", "_chunk"]).select(
-        KEY,
-        "hour",
-        "discount_pct",
-        "discounted_cost",
-        "_n",
-        (F.col("_g") / F.col("_n")).alias("gross_savings"),
-        (F.col("_od") / F.col("_n")).alias("on_demand_cost"),
-        (F.col("_off") + F.col("_in_lo")).alias("_run_lo"),
-        (F.col("_off") + F.col("_in_hi")).alias("_run_hi"),
-        (F.col("_poff") + F.col("_in_pos") - F.col("_n")).alias("_run_pos"),
-    )
-    small = placed.where(F.col("_n") <= EXPANSION_PIECE).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1))
-    )
-    pieces = (
-        placed.where(F.col("_n") > EXPANSION_PIECE)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / EXPANSION_PIECE).cast("bigint"))))
-        .repartition(chunks)
-    )
-    big = pieces.withColumn(
-        "_k",
-        F.explode(
-            F.sequence(
-                F.col("_piece") * EXPANSION_PIECE,
-                F.least((F.col("_piece") + 1) * EXPANSION_PIECE, F.col("_n")) - 1,
-            )
-        ),
-    ).drop("_piece")
-    expanded = small.unionByName(big)
-    k, n, dc = F.col("_k"), F.col("_n"), F.col("discounted_cost")
-    return expanded.select(
-        KEY,
-        "hour",
-        (F.col("_run_pos") + k + 1).cast("int").alias("position"),
-        F.when(k == n - 1, F.col("_run_hi")).otherwise(F.col("_run_lo") + (k + 1) * dc).alias("hi"),
-        "discount_pct",
-        "discounted_cost",
-        "gross_savings",
-        "on_demand_cost",
-        F.when(k == 0, F.col("_run_lo")).otherwise(F.col("_run_lo") + k * dc).alias("lo"),
+    numbered = ranged.join(offsets, on=chunk).withColumn("_place", F.row_number().over(inside))
+    cost = F.col("discounted_cost") + F.when(F.col("_place") == 1, F.col("_cost_before")).otherwise(0.0)
+    return (
+        numbered.withColumn("_added", cost)
+        .withColumn("hi", F.sum("_added").over(running))
+        .withColumn("lo", F.coalesce(F.lag("hi").over(inside), F.col("_cost_before")))
+        .select(*rows.columns, (F.col("_rows_before") + F.col("_place")).cast("int").alias("position"), "lo", "hi")
     )
 
 
-def build_allocation(
-    valid: DataFrame,
-    spans: DataFrame,
-    spine: DataFrame,
-    max_rows_per_hour: int = MAX_ROWS_PER_HOUR,
-    chunks: int | None = None,
-) -> Allocation:
-    """Segments and hour totals for valid rows carrying ``window_label``.
-
-    The largest (window, hour) row count decides the strategy; that count is
-    read from a per-hour aggregate whose size is bounded by windows x hours.
-    """
-    rows = rows_in_spans(valid, spans)
-    largest = rows.groupBy(KEY, "hour").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_rows_per_hour:
-        chunks = chunks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        segments = _segments_by_range(rows, chunks)
-    else:
-        segments = _segments_by_hour(rows)
+def build_allocation(valid: DataFrame, spans: DataFrame, spine: DataFrame) -> Allocation:
+    """Segments and hour totals for valid rows carrying ``window_label``."""
+    segments = _segments(rows_in_spans(valid, spans))
     totals = segments.groupBy(KEY, "hour").agg(
         F.max("hi").alias("eligible_discounted"),
         F.sum("on_demand_cost").alias("eligible_on_demand"),
@@ -388,7 +304,7 @@ def sweep(alloc: Allocation, points: DataFrame | None = None, buckets: int | Non
     gross_savings, net_savings, covered_on_demand, eligible_on_demand,
     coverage, utilization, slope_after.
     """
-    events = _events(alloc, points).persist()
+    events = _events(alloc, points).checkpoint()
     cum = running_totals(events, [KEY], "p", EVENT_VALUES, buckets=buckets)
     per_window = alloc.hours.groupBy(KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("_h"),

@@ -3,7 +3,8 @@
 One study reads the tables once, passes the readiness gate, chooses its
 analysis windows, prices compute rows (all windows in one pass, each row
 tagged with the windows it belongs to), and builds the allocation and the
-exact savings curve.  Multi-use intermediate frames are persisted.
+exact savings curve.  Frames with several uses are checkpointed: unlike cached
+ones, they are never taken for those of a later study over changed files.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ class CommitmentStudy:
     windows: list[PeriodWindow]
     warnings: list[str] = field(default_factory=list)
     buckets: int | None = None
-    max_rows_per_hour: int = al.MAX_ROWS_PER_HOUR
 
     @property
     def spark(self) -> SparkSession:
@@ -55,7 +55,7 @@ class CommitmentStudy:
         periods = sorted({p for w in self.windows for p in w.periods})
         rows = pr.optimizer_input(self.usage, self.pricing, periods, prices=self.prices)
         # members has one row per window and period: a bounded broadcast.
-        return rows.join(F.broadcast(members), on="billing_period").persist()
+        return rows.join(F.broadcast(members), on="billing_period").checkpoint()
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -63,32 +63,22 @@ class CommitmentStudy:
 
     @cached_property
     def allocation(self) -> al.Allocation:
-        return al.build_allocation(
-            self.valid, self.spans, hour_spine(self.spans), max_rows_per_hour=self.max_rows_per_hour
-        ).persist()
+        return al.build_allocation(self.valid, self.spans, hour_spine(self.spans)).checkpoint()
 
     @cached_property
     def curve(self) -> DataFrame:
-        """Measures at every breakpoint of every window (persisted)."""
-        return al.sweep(self.allocation, buckets=self.buckets).persist()
+        """Measures at every breakpoint of every window."""
+        return al.sweep(self.allocation, buckets=self.buckets).checkpoint()
 
     @cached_property
     def optimum(self) -> DataFrame:
         """(window_label, commitment_per_hour) of each window's optimum."""
-        return al.optimum_of(self.curve).persist()
+        return al.optimum_of(self.curve).checkpoint()
 
     @cached_property
     def optimum_evaluation(self) -> DataFrame:
         return al.evaluate_commitments(self.allocation, self.optimum)
 
-    def unpersist(self) -> None:
-        for name in ("priced", "curve", "optimum"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-        if "allocation" in self.__dict__:
-            self.allocation.segments.unpersist()
-            self.allocation.hours.unpersist()
-
 
 def analysis_study(
     usage: DataFrame, pricing: DataFrame, months: int = 3, gate: bool = True, **options

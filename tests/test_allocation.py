@@ -15,7 +15,7 @@ VALID_SCHEMA = ("window_label string, hour timestamp_ntz, discount_pct double, d
                 "gross_savings_if_fully_covered double, on_demand_cost double")
 
 
-def allocation(spark, rows, hours, **kw):
+def allocation(spark, rows, hours):
     """rows: (hour index, discounted cost, on-demand cost)."""
     window = PeriodWindow("w", ("2025-01",))
     spans = window_spans_frame(spark, [window]).withColumn("window_end", F.lit(START + timedelta(hours=hours)).cast(
@@ -23,7 +23,7 @@ def allocation(spark, rows, hours, **kw):
     data = [("w", START + timedelta(hours=h), (1 - dc / od) if od > 0 else None, float(dc), float(od - dc), float(od))
             for h, dc, od in rows]
     valid = spark.createDataFrame(data, VALID_SCHEMA)
-    return al.build_allocation(valid, spans, hour_spine(spans), **kw)
+    return al.build_allocation(valid, spans, hour_spine(spans))
 
 
 def greedy(rows, hours, c):
@@ -126,24 +126,24 @@ def test_curve_laws(spark):
     assert all(p["waste"] >= -1e-9 for p in pts)
 
 
-def test_range_partitioned_fill_order_equals_per_hour_windows(spark, monkeypatch):
-    rows, hours = random_rows(11, n=60)
-    rows += [rows[2]] * 7  # a run of copies longer than one expansion piece below
-    monkeypatch.setattr(al, "EXPANSION_PIECE", 3)
-    simple = allocation(spark, rows, hours)
-    ranged = allocation(spark, rows, hours, max_rows_per_hour=2, chunks=5)
-    assert ranged.segments.count() == len(rows)
-
-    def key(df):
-        return sorted((r["hour"], round(r["lo"], 9), round(r["hi"], 9), round(r["discounted_cost"], 9))
-                      for r in df.collect())
-
-    assert key(simple.segments) == key(ranged.segments)
-    s = {r["commitment_per_hour"]: r["net_savings"] for r in al.sweep(simple).collect()}
-    r = {r["commitment_per_hour"]: r["net_savings"] for r in al.sweep(ranged).collect()}
-    assert len(s) == len(r)
-    for (c1, v1), (c2, v2) in zip(sorted(s.items()), sorted(r.items())):
-        assert c1 == pytest.approx(c2, abs=1e-9) and v1 == pytest.approx(v2, abs=1e-9)
+def test_an_hour_spread_over_several_tasks_is_placed_in_one_order(spark):
+    rows, hours = random_rows(11, hours=2, n=60)
+    rows += [rows[2]] * 30  # copies are spread too
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = allocation(spark, rows, hours).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = spread.segments.orderBy("position").collect()
+    assert [r["position"] for r in placed] == list(range(1, len(rows) + 1))
+    expected = sorted((-(1 - dc / od), -dc, round(od - dc, 9)) for _, dc, od in rows)
+    assert sorted((-r["discount_pct"], -r["discounted_cost"], round(r["gross_savings"], 9)) for r in placed) == expected
+    assert [(-r["discount_pct"], -r["discounted_cost"]) for r in placed] == [key[:2] for key in expected]
+    assert placed[0]["lo"] == 0 and all(a["hi"] == pytest.approx(b["lo"], abs=1e-12) for a, b in zip(placed, placed[1:]))
+    for point in al.sweep(spread).collect():
+        best = greedy(rows, hours, point["commitment_per_hour"])
+        assert point["net_savings"] == pytest.approx(best["net_savings"], abs=1e-9)
+
 
 
 def test_segments_tile_each_hour(spark):
