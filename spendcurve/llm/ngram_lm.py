@@ -1,32 +1,35 @@
-"""A word n-gram language model as a weighted automaton with failure arcs.
-
-States are n-grams. A state has an arc for each word that often follows it,
-weighted with the smoothed log-probability, and a failure arc to its suffix,
-weighted with its backoff. One walk over a text adds up the weights.
-
-The automaton holds the n-grams that make up a share of at least ``least_share``
-of all training tokens. Counts add up to the number of tokens, so there are at
-most 1 / least_share of each length whatever the corpus size, and the
-automaton can be broadcast. All other words are scored in the first state by
-their exact corpus counts, which a join looks up, as their number grows with the corpus.
+"""A word n-gram language model with backoff, kept as a table of weights.
+
+A word has its discounted share of the longest n-gram before it that it follows
+in the training texts, times the backoff weight of each longer one. In
+logarithms, a text's score is a sum with one weight for each of its n-grams:
+what the n-gram adds to the score of its last word over the next shorter one,
+and its backoff as the context of the next word. So no text is walked word by
+word: its n-grams are joined to their weights.
+
+The table has each word, and each longer n-gram that occurs at least
+``LEAST_COUNT`` times, whatever the size of the corpus. It stays in Spark. Only the
+weights of the most frequent n-grams are also sent to every task, which saves
+most rows of the join and changes no score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcurve.llm.words import END, texts_of_hashes
+from spendcurve.llm.words import END, pair_hashes, texts_of_hashes
 from spendcurve.session import require_checkpoint_dir
 
-LEAST_SHARE = 1e-6
-ID_BITS = 20  # enough to number 1 / LEAST_SHARE n-grams
+LEAST_COUNT = 2  # what occurs once may never occur again
+SENT_SHARE = 1e-6  # n-grams with this share of all tokens are sent to every task: at most 1 / SENT_SHARE of each length
+SLICE_TEXTS = 1024
 PSEUDO_COUNT, DISCOUNT = 0.1, 0.5
 NONE = -1
 OUTPUT = ("n_tokens", "n_known", "base_score", "score")
@@ -34,20 +37,17 @@ OUTPUT = ("n_tokens", "n_known", "base_score", "score")
 
 @dataclass
 class Model:
-    """``counts`` has each distinct training token's hash and number (key, n); the rest is the automaton.
+    """``weights`` has a row for each n-gram: key, n (how often it occurs), base, gain and backoff.
 
-    ``words`` are the sorted hashes of the frequent words, which are known by
-    their places. ``arcs`` has, for each state, the words' weights and next states,
-    and ``failures`` each state's backoff weight and its suffix. State 0 is the empty n-gram.
+    ``base`` is the log10 share of a single word, and null for longer n-grams.
+    ``gain`` is what the n-gram adds to the log10 probability of its last word,
+    and ``backoff`` what it adds to that of the next word.
     """
 
-    counts: DataFrame
+    weights: DataFrame
+    order: int
     tokens: int
     distinct: int
-    words: np.ndarray
-    start: int
-    arcs: list[dict[int, tuple[float, int]]]
-    failures: list[tuple[float, int]]
 
     @property
     def all_counts(self) -> float:
@@ -63,159 +63,136 @@ def places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, NONE)
 
 
-def longer_grams(ids: np.ndarray, end: int, frequent: list[np.ndarray]) -> np.ndarray:
-    """For each place in some texts, the key of the n-gram that ends there and may be frequent, or NONE.
+def longer_grams(hashes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``, the n-grams of some texts: keys of all but the last word, of all but the first, and of the whole.
 
-    ``frequent`` has the sorted keys of frequent n-grams of 2, 3, ... words, and
-    the result is one word longer, as only then can it be frequent. A key is the
-    place of the n-gram without its last word, and that word. N-grams may start
-    with the end of the text before, but do not reach over it.
+    N-grams may start with the end of the text before, but do not reach over it.
     """
-    context, grams = np.concatenate([[end], ids[:-1]]), ids
-    for known in [*frequent, None]:
-        keys = np.where((context >= 0) & (grams >= 0), context << ID_BITS | ids, NONE)
-        if known is None:
-            return keys
-        grams = np.where(keys >= 0, places(keys, known), NONE)
-        context = np.concatenate([[NONE], np.where(ids == end, NONE, grams)[:-1]])
+    at = np.arange(len(hashes))
+    context, suffix = np.concatenate([np.array([END], "uint64"), hashes[:-1]])[:len(hashes)], hashes
+    for _ in range(order - 1):
+        keys = pair_hashes(context, suffix)
+        yield context, suffix, keys
+        follows = (at[1:] == at[:-1] + 1) & (hashes[at[:-1]] != np.uint64(END))
+        at, context, suffix = at[1:][follows], keys[:-1][follows], keys[1:][follows]
 
 
-def count_keys(texts: DataFrame, keys_of: Callable[[Iterator[bytes]], np.ndarray]) -> DataFrame:
-    """How often each key occurs (key, n); ``keys_of`` gives the keys of a batch of texts."""
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram occurs (context, suffix, n); a single word has a null context and itself as suffix."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, n = np.unique(keys_of(text.as_py() for text in batch[0]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view("int64")), pa.array(n)], ["key", "n"])
+            for start in range(0, len(batch), SLICE_TEXTS):
+                hashes, _ = texts_of_hashes(text.as_py() for text in batch[0].slice(start, SLICE_TEXTS))
+                words, n = np.unique(hashes, return_counts=True)
+                yield rows(pa.nulls(len(words), pa.int64()), words, n)
+                for context, suffix, keys in longer_grams(hashes, order):
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    yield rows(pa.array(context[first].view("int64")), suffix[first], n)
+
+    def rows(context: pa.Array, suffix: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([context, pa.array(suffix.view("int64")), pa.array(n)], ["context", "suffix", "n"])
 
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(counted, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, order: int = 3, least_share: float = LEAST_SHARE) -> Model:
+def learn(docs: DataFrame, order: int = 3) -> Model:
     """Learn a model of n-grams of up to ``order`` words from all documents (text).
 
     A null text counts as an empty one. Without documents, every token is unknown.
+    An n-gram has its discounted share of its context. The backoff of a context
+    spreads what these shares leave over the other words, so the probabilities
+    after each context add up to 1.
     """
     require_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("text").cast("binary"))
-    counts = count_keys(texts, lambda batch: texts_of_hashes(batch)[0]).checkpoint()
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, least_share * tokens)  # what occurs once may never occur again
-
-    end_key = int(np.uint64(END).view("int64"))
-    number = dict(map(tuple, counts.where((F.col("n") >= least) | (F.col("key") == end_key)).collect())) or {end_key: 0}
-    words = np.sort(np.array(list(number), "int64").view("uint64"))
-    end = int(np.searchsorted(words, np.uint64(END)))
-    grams = [(word,) for word in range(len(words))]
-    found = {gram: number[key] for gram, key in zip(grams, words.view("int64").tolist())}
-
-    frequent: list[np.ndarray] = []
-    for _ in range(order - 1):
-        def keys_of(batch: Iterator[bytes], frequent: list[np.ndarray] = list(frequent)) -> np.ndarray:
-            keys = longer_grams(places(texts_of_hashes(batch)[0], words), end, frequent)
-            return keys[keys >= 0]
+    single = F.col("context").isNull()
+    counts = (
+        count_grams(docs.select(F.col("text").cast("binary")), order)
+        .where(single | (F.col("n") >= LEAST_COUNT))
+        .withColumn("key", F.when(single, F.col("suffix")).otherwise(F.xxhash64("context", "suffix")))
+        .checkpoint()
+    )
+    tokens, distinct = counts.where(single).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = Model(counts, order, tokens, distinct)
+
+    of_context = counts.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
+    shares = counts.join(of_context, "context", "left").select(
+        "key", "context", "suffix", "n",
+        F.when(single, (F.col("n") + PSEUDO_COUNT) / model.all_counts)
+        .otherwise((F.col("n") - DISCOUNT) / F.col("context_n")).alias("share"),
+    )
+    longer = shares.where(~single).join(
+        shares.select(F.col("key").alias("suffix"), F.col("share").alias("shorter")), "suffix"
+    ).select("key", "context", "n", "share", "shorter")
 
-        rows = sorted(map(tuple, count_keys(texts, keys_of).where(F.col("n") >= least).collect()))
-        frequent.append(np.array([key for key, _ in rows], "int64"))
-        grams = [(*grams[key >> ID_BITS], key & (1 << ID_BITS) - 1) for key, _ in rows]
-        found |= zip(grams, (n for _, n in rows))
+    def left(share: str) -> Column:
+        return F.greatest(1 - F.sum(share), F.lit(1e-12))
 
-    model = Model(counts, tokens, distinct, words, 0, [], [])
-    add_states(model, found, end)
+    backoffs = longer.groupBy("context").agg(F.log10(left("share") / left("shorter")).alias("backoff")).checkpoint()
+    gains = longer.join(backoffs, "context").select(
+        "key", "n", F.lit(None).cast("double").alias("base"),
+        (F.log10(F.col("share") / F.col("shorter")) - F.col("backoff")).alias("gain"),
+    )
+    words = shares.where(single).select("key", "n", F.log10("share").alias("base"), F.log10("share").alias("gain"))
+    model.weights = words.unionByName(gains).join(
+        backoffs.withColumnRenamed("context", "key"), "key", "left"
+    ).select("key", "n", "base", "gain", F.coalesce("backoff", F.lit(0.0)).alias("backoff")).checkpoint()
     return model
 
 
-def add_states(model: Model, grams: dict[tuple[int, ...], int], end: int) -> None:
-    """Fill in the automaton from the frequent n-grams and their counts.
-
-    An n-gram's arc has its discounted share of its context. The backoff of a
-    context spreads what its arcs leave over the words without an arc, so the
-    probabilities after each state add up to 1. An n-gram that nothing frequent
-    follows is no state: its suffix takes its place.
-    """
-
-    def share(gram: tuple[int, ...]) -> float:
-        if len(gram) == 1:
-            return (grams[gram] + PSEUDO_COUNT) / model.all_counts
-        return (grams[gram] - DISCOUNT) / grams[gram[:-1]]
-
-    left: dict[tuple[int, ...], list[float]] = {(): [1.0, 1.0]}
-    for gram in grams:
-        if len(gram) > 1:
-            shares = left.setdefault(gram[:-1], [1.0, 1.0])
-            shares[0] -= share(gram)
-            shares[1] -= share(gram[1:])
-    states = {gram: i for i, gram in enumerate(left)}
-
-    def state(gram: tuple[int, ...]) -> int:
-        while gram not in states:
-            gram = gram[1:]
-        return states[gram]
-
-    model.arcs = [{} for _ in states]
-    for gram in grams:
-        model.arcs[states[gram[:-1]]][gram[-1]] = log10(share(gram)), state(gram)
-    model.failures = [(log10(max(here, 1e-12) / max(below, 1e-12)), state(gram[1:])) for gram, (here, below) in left.items()]
-    model.start = state((end,))
-
-
-def walk(words: np.ndarray, state: int, arcs: list[dict], failures: list[tuple]) -> float:
-    """The log10 probability that the automaton gives to a text's frequent words, and to where the others stand."""
-    total = 0.0
-    for word in words.tolist():
-        while (arc := arcs[state].get(word)) is None and state:
-            weight, state = failures[state]
-            total += weight
-        if arc:
-            weight, state = arc
-            total += weight
-    return total
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, model: Model, sent_share: float = SENT_SHARE) -> DataFrame:
     """Score each document (text): its columns, and n_tokens, n_known, base_score and score.
 
     Tokens are words and one end for each text; known ones occur in the training
     texts. Both scores are log10 probabilities of the whole text: base_score by
-    the shares of single tokens, score by the automaton. Input columns named
+    the shares of single tokens, score by the n-grams. Input columns named
     like these are replaced. A null text counts as an empty one. Repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.start, model.arcs, model.failures))
+    weights = model.weights.select(
+        "key", "n", F.col("base").isNotNull().cast("long").alias("known"),
+        F.coalesce("base", F.lit(0.0)).alias("base"), (F.col("gain") + F.col("backoff")).alias("score"),
+    )
+    is_sent = F.col("n") >= sent_share * model.tokens
+    sent = weights.where(is_sent).drop("n").toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in sent.columns])
+    order = model.order
 
-    def walked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, *automaton = shared.value
-        single = np.array([automaton[1][0][word][0] for word in range(len(known))])
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keys, *values = shared.value
         for texts in batches:
-            rows, rare = [], [np.array([], "uint64")]
+            rows, rest = [], [np.array([], "int64")]
             for text in texts:
                 hashes, _ = texts_of_hashes([text.as_py()])
-                words = places(hashes, known)
-                rows.append((len(words), float(single[words[words >= 0]].sum()), walk(words, *automaton)))
-                rare.append(hashes[words < 0])
-            columns = zip(*rows) if rows else [()] * 3
-            ends = np.cumsum([len(part) for part in rare]).astype("int32")
+                grams = np.concatenate([hashes, *(found for *_, found in longer_grams(hashes, order))]).view("int64")
+                at = places(grams, keys)
+                rows.append((len(hashes), *(value[at[at >= 0]].sum() for value in values)))
+                rest.append(grams[at < 0])
+            columns = zip(*rows) if rows else [()] * 4
+            ends = np.cumsum([len(part) for part in rest]).astype("int32")
             yield pa.StructArray.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.float64()))),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare).view("int64")))],
-                ["n_tokens", "base", "score", "rare"],
+                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rest)))],
+                ["n_tokens", "known", "base", "score", "rest"],
             )
 
-    walk_udf = F.arrow_udf(walked, "n_tokens long, base double, score double, rare array<long>")
+    sum_udf = F.arrow_udf(summed, "n_tokens long, known long, base double, score double, rest array<long>")
     kept = [name for name in docs.columns if name not in OUTPUT]
-    walks = docs.select(
-        F.struct(*kept).alias("doc"), walk_udf(F.col("text").cast("binary")).alias("walk")
+    sums = docs.select(
+        F.struct(*kept).alias("doc"), sum_udf(F.col("text").cast("binary")).alias("sent")
     ).checkpoint().withColumn("row", F.monotonically_increasing_id())  # the same in each run, as the rows stay as written
 
-    n = F.coalesce("n", F.lit(0))
-    rare = (
-        walks.select("row", F.explode("walk.rare").alias("key"))
-        .join(model.counts, "key", "left")
+    joined = (
+        sums.select("row", F.explode("sent.rest").alias("key"))
+        .join(weights.where(~is_sent).drop("n"), "key")
         .groupBy("row")
-        .agg(F.sum(F.log10((n + PSEUDO_COUNT) / model.all_counts)).alias("rare_score"), F.count_if(n == 0).alias("unknown"))
+        .agg(*(F.sum(name).alias(name) for name in ("known", "base", "score")))
     )
-    rare_score = F.coalesce("rare_score", F.lit(0.0))
-    return walks.join(rare, "row", "left").select(
-        "doc.*", "walk.n_tokens",
-        (F.col("walk.n_tokens") - F.coalesce("unknown", F.lit(0)) - F.lit(0 if model.tokens else 1)).alias("n_known"),
-        (F.col("walk.base") + rare_score).alias("base_score"), (F.col("walk.score") + rare_score).alias("score"),
+
+    def total(name: str) -> Column:
+        return F.col(f"sent.{name}") + F.coalesce(name, F.lit(0))
+
+    unknown = (F.col("sent.n_tokens") - total("known")) * F.lit(log10(PSEUDO_COUNT / model.all_counts))
+    return sums.join(joined, "row", "left").select(
+        "doc.*", "sent.n_tokens", total("known").alias("n_known"),
+        (total("base") + unknown).alias("base_score"), (total("score") + unknown).alias("score"),
     )

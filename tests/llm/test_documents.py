@@ -4,11 +4,12 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendcurve.llm import fingerprint, language, mixing, near_dup, ngram_lm, quality, sharding
-from spendcurve.llm.words import run_hashes, word_hashes
+from spendcurve.llm.words import pair_hashes, run_hashes, word_hashes
 
 
 def test_shards_keep_equal_texts_together_and_number_them_without_gaps(spark, odd_docs):
@@ -87,23 +88,50 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_probabilities_after_each_state_add_up(spark):
-    texts = ["a b a b c", "a b d", "b a b c", "a b c", None] * 5
-    model = ngram_lm.learn(spark.createDataFrame([(t,) for t in texts], "text string"), order=3, least_share=0.01)
-    unknown = 0.1 / model.all_counts
-
-    def probability(state, word):
-        total = 0.0
-        while word not in model.arcs[state]:
-            weight, state = model.failures[state]
-            total += weight
-        return 10 ** (total + model.arcs[state][word][0])
-
-    for state in range(len(model.arcs)):
-        backed_off, at = 0.0, state
-        while at:
-            backed_off, at = backed_off + model.failures[at][0], model.failures[at][1]
-        assert sum(probability(state, w) for w in range(len(model.words))) + unknown * 10 ** backed_off == pytest.approx(1)
+def backed_off(grams, context, word):
+    """The probability of a word after a context, by the definition: the longest known n-gram's share, times backoffs."""
+    if not context:
+        all_counts = sum(n for gram, n in grams.items() if len(gram) == 1) + 0.1 * (sum(len(gram) == 1 for gram in grams) + 1)
+        return (grams.get((word,), 0) + 0.1) / all_counts
+    if grams.get((*context, word), 0) > 1:
+        return (grams[*context, word] - 0.5) / grams[context]
+    after = [gram[-1] for gram, n in grams.items() if gram[:-1] == context and n > 1]
+    left = 1 - sum(backed_off(grams, context, w) for w in after)
+    return left / (1 - sum(backed_off(grams, context[1:], w) for w in after)) * backed_off(grams, context[1:], word)
+
+
+@pytest.mark.parametrize("sent_share", [0, 0.05, 2])
+def test_scores_follow_the_definition_and_probabilities_add_up(spark, sent_share):
+    texts = ["a b a b c", "a b d", "b a b c", "a b c", None] * 5 + ["e a b", "d d d c"]
+    grams = Counter()
+    for text in texts:
+        words = ["", *(text or "").split(), ""]
+        grams.update((word,) for word in words[1:])
+        grams.update(zip(words, words[1:]))
+        grams.update(zip(words, words[1:-1], words[2:]))
+    vocabulary = [gram[0] for gram in grams if len(gram) == 1]
+    for context in {gram[:-1] for gram in grams}:
+        assert sum(backed_off(grams, context, word) for word in [*vocabulary, "unknown"]) == pytest.approx(1)
+
+    model = ngram_lm.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    scored = spark.createDataFrame([(t,) for t in {*texts, "c a b", "a new b c", "b b b a", "e e"}], "text string")
+    for row in ngram_lm.score(scored, model, sent_share).collect():
+        words = ["", *(row.text or "").split(), ""]
+        expected = sum(math.log10(backed_off(grams, tuple(words[max(0, i - 2):i]), words[i])) for i in range(1, len(words)))
+        assert row.score == pytest.approx(expected)
+
+
+def test_word_sequences_count_however_large_the_corpus_is(spark):
+    texts = spark.range(32).select(F.when(F.col("id") < 2, "x y z").otherwise(F.repeat(F.lit("a "), 100_000)).alias("text"))
+    row = ngram_lm.score(spark.createDataFrame([("x y z",)], "text string"), ngram_lm.learn(texts)).first()
+    assert row.score > row.base_score + 10
+
+
+def test_pair_hashes_equal_sparks(spark):
+    pairs = [(0, 0), (1, -1), (-2 ** 63, 2 ** 63 - 1), (123456789012345, -987654321)]
+    rows = spark.createDataFrame(pairs, "a long, b long").select("a", "b", F.xxhash64("a", "b").alias("hash")).collect()
+    first, second, hashes = (np.array(column, "int64") for column in zip(*rows))
+    assert (pair_hashes(first.view("uint64"), second.view("uint64")).view("int64") == hashes).all()
 
 
 def test_scores_count_every_token(spark, odd_docs):
