@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A paragraph is a line; a longer line is cut after each PIECE_WORDS words, so that an edit changes only what is near it.
+# A paragraph is a line; a longer line is also cut after each word whose hash is 0 modulo PIECE_WORDS. So the words
+# decide on the cuts, and an edit changes only the pieces near it, also when it moves the words after it.
 PIECE_WORDS = 4
-PARAGRAPH = r"(?:[^\x20\x09-\x0D]+[\x20\x09]*){1,%d}" % PIECE_WORDS
+WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+PARAGRAPH = r"[^\x20\x09-\x0D][^\x0A-\x0D]*"
 
 LANES, LANE_BITS, SEEDS = 3, 20, 2
 LANE_MASK = (1 << LANE_BITS) - 1
@@ -35,7 +37,9 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints. Null, empty and blank texts have no
     paragraphs: their fingerprint is all zeros.
     """
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    cut = F.transform(words, lambda word: F.when(F.xxhash64(word) % PIECE_WORDS == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+    paragraphs = F.regexp_extract_all(F.array_join(cut, ""), F.lit(PARAGRAPH), F.lit(0))
 
     def summed(hashes: Column) -> Column:
         return F.transform(

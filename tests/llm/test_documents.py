@@ -46,6 +46,13 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert row.adds and row.removes and row.same == 1 and row.empty == 0 and row.nothing == 0
 
 
+def test_fingerprints_stay_alike_when_an_edit_moves_the_words_of_a_long_line(spark):
+    line = " ".join(f"word{i}" for i in range(800))
+    edits = [(line, f"new {line}"), (line, line.replace("word3 ", ""))]
+    likeness = fingerprint.likeness(fingerprint.fingerprint(F.col("a")), fingerprint.fingerprint(F.col("b")))
+    assert all(row[0] > 0.9 for row in spark.createDataFrame(edits, "a string, b string").select(likeness).collect())
+
+
 def test_targets_stop_at_the_limit_and_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 100), ("c", 1000), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes, (3.0, 1.0, 2.0), 1.5, 2.0).collect()}
