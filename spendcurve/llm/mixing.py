@@ -19,6 +19,7 @@ from spendcurve.session import require_checkpoint_dir
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 SHUFFLE_ROUNDS = 16
+TICKET_BLOCK = 64  # also the most sources that share one
 
 
 def word_count(text: Column) -> Column:
@@ -72,30 +73,36 @@ def source_targets(
 def drawn_blocks(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
     """The slots of the mix: mix_shard, mix_slot, source_no and the block that fills it.
 
-    The table of sources, one row for each, passes through the driver.
+    Each source has a range of tickets, and each slot draws one. Ranges are cut
+    at multiples of TICKET_BLOCK, so that a join on the block finds the few
+    ranges that a ticket may be in. Only the number of tickets passes through the driver.
     """
-    first, sources = 0, []
-    for row in targets.where("source_size > 0").orderBy("source_no").collect():
-        blocks = -(-row.source_size // block_words)
-        sources.append(F.struct(
-            F.lit(row.source_no).alias("source_no"), F.lit(first).cast("long").alias("first"),
-            F.lit(blocks).cast("long").alias("blocks"),
-        ))
-        first += round(row.target / row.source_size * blocks)
-
-    tickets = (
-        targets.sparkSession.range(first)
-        .withColumn("ticket", permuted(F.col("id"), F.lit(first), F.lit(seed)))
-        .withColumn("source", F.element_at(F.filter(F.array(*sources), lambda s: s["first"] <= F.col("ticket")), -1))
-    ) if sources else targets.sparkSession.range(0).selectExpr("id", "id AS ticket", "named_struct('source_no', 0, 'first', 0L, 'blocks', 1L) AS source")
-    draw, blocks = F.col("ticket") - F.col("source.first"), F.col("source.blocks")
-    block = permuted(draw % blocks, blocks, F.lit(seed), F.col("source.source_no"), F.floor(draw / blocks))
-    return tickets.select(
-        F.floor(F.col("id") / shard_slots).alias("mix_shard"),
-        (F.col("id") % shard_slots).alias("mix_slot"),
-        # Never null, so that a join needs no filter, which would compute these columns again.
-        F.coalesce("source.source_no", F.lit(0)).alias("source_no"),
-        F.coalesce(block, F.lit(0)).alias("block"),
+    blocks = F.ceil(F.col("source_size") / block_words)
+    quotas = targets.where("source_size > 0").select(
+        "source_no", blocks.alias("blocks"), F.rint(F.col("target") / F.col("source_size") * blocks).cast("long").alias("quota")
+    )
+    before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)  # one row for each source
+    ranges = quotas.where("quota > 0").withColumn("first", F.coalesce(F.sum("quota").over(before), F.lit(0))).checkpoint()
+    n = ranges.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
+
+    last = F.col("first") + F.col("quota") - 1
+    pieces = ranges.withColumn("ticket_block", F.explode(F.sequence(
+        F.floor(F.col("first") / TICKET_BLOCK), F.floor(last / TICKET_BLOCK)
+    )))
+    tickets = targets.sparkSession.range(n).withColumn("ticket", permuted(F.col("id"), F.lit(n), F.lit(seed)))
+    draw = F.col("ticket") - F.col("first")
+    block = permuted(draw % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), F.floor(draw / F.col("blocks")))
+    return (
+        tickets.withColumn("ticket_block", F.floor(F.col("ticket") / TICKET_BLOCK))
+        .join(pieces, "ticket_block")
+        .where((F.col("ticket") >= F.col("first")) & (draw < F.col("quota")))
+        .select(
+            F.floor(F.col("id") / shard_slots).alias("mix_shard"),
+            (F.col("id") % shard_slots).alias("mix_slot"),
+            # Never null, so that a join needs no filter, which would compute these columns again.
+            F.coalesce("source_no", F.lit(0)).alias("source_no"),
+            F.coalesce(block, F.lit(0)).alias("block"),
+        )
     )
 
 

@@ -73,6 +73,19 @@ def test_mix_takes_no_document_too_often_and_is_the_same_each_time(spark, odd_do
     assert mixing.words_taken(mixing.mix_sources(odd_docs.limit(0))).count() == 0
 
 
+def test_mix_draws_from_any_number_of_sources(spark):
+    sizes = spark.range(20_000).selectExpr("CAST(id AS string) AS source", "id % 7 AS source_size")
+    targets = mixing.source_targets(sizes, (3.0, 1.0, 2.0), 1.5, 2.0).checkpoint()
+    taken = {r.source_no: (r.n, r.most) for r in mixing.drawn_blocks(targets, 2, 100, 1).groupBy("source_no").agg(
+        F.count("*").alias("n"), F.max("block").alias("most")
+    ).collect()}
+    for row in targets.collect():
+        blocks = -(-row.source_size // 2)
+        quota = round(row.target / row.source_size * blocks) if blocks else 0
+        n, most = taken.get(row.source_no, (0, -1))
+        assert n == quota and most < max(blocks, 1)
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     base = [f"w{i}" for i in range(120)]
     copies = [" ".join([*base[:i], *[f"new{i}{k}" for k in range(i % 9)], *base[i:]]) for i in range(40)]
