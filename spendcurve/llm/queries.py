@@ -7,10 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcurve.llm import bpe, chat, fingerprint, language, mixing, near_dup, ngram_lm, quality, sharding, token_counts
+from spendcurve.llm import (
+    bpe, centroids, chat, fingerprint, language, mixing, near_dup, ngram_lm, quality, sharding, token_counts, url_rules, whitening,
+)
 
 RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
+URL_RULES = [
+    url_rules.Rule("net", "/", url_rules.BLOCK),
+    url_rules.Rule("example.net", "/en/", url_rules.ALLOW),
+    url_rules.Rule("example.com", "/de/", url_rules.BLOCK),
+    url_rules.Rule("org", "/fr/", url_rules.ALLOW),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -139,3 +147,26 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents on shingles of four words, and the one of each group to keep."""
     return near_dup.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters after three rounds of exact k-means."""
+    return centroids.cluster(read(spark, data_dir, "embeddings"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every page is allowed, by given rules and by rules learned from labelled documents.
+
+    The number that ends a page's path is the doc_id of its document. A page is
+    learned from as blocked if its document is labelled toxic or of poor quality.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract(url_rules.address(F.col("url"))["path"], r"/(\d{1,18})(\.html|/)?$", 1)
+    labels = read(spark, data_dir, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    labelled = pages.select("url", number.try_cast("long").alias("doc_id")).join(labels, "doc_id").select("url", "blocked")
+    return url_rules.judge(pages, URL_RULES, url_rules.learn_rules(labelled))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 strongest principal components, scaled to variance 1."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
