@@ -7,7 +7,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
 # Distinct words whose ids a task remembers before it starts anew; so its memory is bounded.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,22 +71,22 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
         ranks, known = shared.value, {}
         words, pieces = re.compile(WORD_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
 
-        def merged_ids(word: str) -> list[int]:
+        def merged_ids(word: str) -> bytes:
             parts = (piece.encode() for piece in pieces(word))
-            return [ranks[t] for part in parts for t in ((part,) if part in ranks else merged(part, ranks))]
+            return array("i", [ranks[t] for part in parts for t in ((part,) if part in ranks else merged(part, ranks))]).tobytes()
 
         for texts in batches:
-            ids, ends = array("i"), array("i", [0])
+            ids, ends = bytearray(), array("i", [0])
             for text in texts:
                 found = words(text.as_py() or "")
                 for word in found:
                     if word not in known:
                         known[word] = merged_ids(word)
-                ids.extend(chain.from_iterable(map(known.__getitem__, found)))
-                ends.append(len(ids))
+                ids += b"".join(map(known.__getitem__, found))
+                ends.append(len(ids) // ends.itemsize)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-            yield pa.ListArray.from_arrays(*(pa.array(np.array(part, "int32")) for part in (ends, ids)))
+            yield pa.ListArray.from_arrays(*(pa.array(np.frombuffer(part, "int32")) for part in (ends, ids)))
 
     return F.arrow_udf(encoded, "array<int>")(text)
 

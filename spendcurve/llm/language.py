@@ -20,7 +20,7 @@ PROFILE_SIZE = 300
 LONGEST_GRAM = 3
 UNKNOWN = "und"
 BITS = 21  # of a code point
-COUNTED_CHARS = 2_000_000  # of one language are counted at once, to bound memory
+COUNTED_CHARS = 500_000  # of one language are counted at once, to bound memory
 
 
 def letter_table() -> np.ndarray:

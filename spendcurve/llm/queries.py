@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcurve.llm import (
-    bpe, centroids, chat, fingerprint, language, mixing, near_dup, ngram_lm, quality, sharding, token_counts, url_rules, whitening,
+    bpe, centroids, chat, fingerprint, language, mixing, near_dup, ngram_lm, quality, rows, sharding, token_counts, url_rules,
+    whitening,
 )
 
 RANK_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
@@ -103,20 +105,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.words_taken(mixing.mix_sources(read(spark, data_dir, "documents")))
 
 
-def fingerprints_of_pairs(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of texts, of their edited versions and of their neighbours, and how alike they are.
+def fingerprints_of_edits(docs: DataFrame, edited: Callable[[Column, Column], Column]) -> DataFrame:
+    """Fingerprints of documents (doc_id, text) and of their edited texts, and how alike they and the next documents are.
 
-    ``pairs`` has doc_id, text, edited and next_text. Null texts count as empty.
+    ``edited`` makes the edited text from a text and that of the next document, by
+    doc_id; the first follows the last. Null texts count as empty. Each text is
+    read, shuffled and fingerprinted once.
     """
-    prints = pairs.select(
-        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
-        fingerprint.fingerprint(F.col("text")).alias("own"),
-        fingerprint.fingerprint(F.col("edited")).alias("changed"),
-        fingerprint.fingerprint(F.col("next_text")).alias("next"),
+    prints = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", "text", F.xxhash64("text").alias("text_hash"), fingerprint.fingerprint(F.col("text")).alias("own")
     )
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256",
+    return rows.with_next(prints, "doc_id", "text_hash", ["text", "own"]).select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "own", F.col("next.own").alias("next"),
+        edited(F.col("text"), F.col("next.text")).alias("edited"),
+    ).select("*", fingerprint.fingerprint(F.col("edited")).alias("changed")).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint.as_text(F.col("own")).alias("fingerprint"),
         fingerprint.as_text(F.col("changed")).alias("edited_fingerprint"),
         fingerprint.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
