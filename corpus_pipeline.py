@@ -14,6 +14,15 @@ from spendcurve.llm import bpe, language, mixing, near_dup, quality
 from spendcurve.llm.queries import RANK_FILE, read, tokenizer_file
 
 LEAST_LIKENESS = 0.2
+BATCH_BYTES = "4m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python functions in batches of this size, as thousands of long ones take much memory at once.
+
+    The setting stays in the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,6 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Leaves out texts without letters, null and empty ones among them, and those
     unlike every language. Without labelled documents, none is left.
     """
+    small_batches(spark)
     found = language.identify(F.col("text"), language.learn_profiles(docs))
     judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
     return judged.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LIKENESS)).select("doc.*")
@@ -29,6 +39,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; null, empty and very short texts fail them."""
+    small_batches(spark)
     ratios = quality.learn_ratios(docs, quality.trusted_sample(read(spark, data_dir, "labels")))
     judged = docs.select(F.struct("*").alias("doc"), quality.assess(F.col("text"), ratios).alias("found"))
     return judged.where("found.kept").select("doc.*")
@@ -39,6 +50,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Documents without a doc_id stay, as do rows that repeat a doc_id which is kept.
     """
+    small_batches(spark)
     left_out = near_dup.near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
 
@@ -61,6 +73,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, and whether decoding them gives the text again. A null text counts as empty."""
+    small_batches(spark)
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
     encoded = docs.select("doc_id", "source", "text", bpe.encode(spark, F.col("text"), ranks).alias("ids"))
     return encoded.select(

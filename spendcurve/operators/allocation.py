@@ -69,7 +69,7 @@ def rows_in_spans(valid: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _segments(rows: DataFrame) -> DataFrame:
+def fill_segments(rows: DataFrame) -> DataFrame:
     """Place every row in its hour's fill order, however many rows an hour has.
 
     Rows are range-partitioned on the fill order, so a large hour spreads over
@@ -110,7 +110,7 @@ def _segments(rows: DataFrame) -> DataFrame:
 
 def build_allocation(valid: DataFrame, spans: DataFrame, spine: DataFrame) -> Allocation:
     """Segments and hour totals for valid rows carrying ``window_label``."""
-    segments = _segments(rows_in_spans(valid, spans))
+    segments = fill_segments(rows_in_spans(valid, spans))
     totals = segments.groupBy(KEY, "hour").agg(
         F.max("hi").alias("eligible_discounted"),
         F.sum("on_demand_cost").alias("eligible_on_demand"),

@@ -494,7 +494,17 @@ def approx_line_cardinality(spark, data_dir):
 
 
 def baseline_level_rebuild(spark, data_dir):
-    return bl.baseline_level_rebuild(_usage(spark, data_dir))
+    """Hourly baseline levels of every scope, rebuilt from recent usage, beside the stored ones."""
+    t = load_tables(spark, data_dir)
+    require_checkpoint_dir(spark)
+    return bl.baseline_levels(t.usage, t.pricing)
+
+
+def baseline_coverage_rebuild(spark, data_dir):
+    """What the stored baseline levels cover by month, spread over usage anew, beside the stored coverage."""
+    t = load_tables(spark, data_dir)
+    require_checkpoint_dir(spark)
+    return bl.baseline_coverage(t.usage, t.pricing)
 
 
 def finding_flags(spark, data_dir):

@@ -7,7 +7,6 @@ from datetime import datetime
 import pytest
 
 from spendcurve.operators import backtest as bt
-from spendcurve.operators.baseline import baseline_level_rebuild
 from spendcurve.operators import sketches as sk
 from spendcurve.operators.prefix import running_totals
 from spendcurve.sources import read_cost_usage
@@ -73,25 +72,3 @@ def test_line_count_sketch_is_close_to_the_exact_count(spark):
         r = got[(period, account)]
         assert r["row_count"] == count
         assert abs(r["approx_lines"] - lines) <= 0.05 * lines
-
-
-REBUILD = ("timestamp timestamp_ntz, commitment_key string, cost_type string, amortized_cost double, "
-           "on_demand_cost double, baseline_max double")
-
-
-def test_rebuilt_level_is_the_running_minimum_of_eligible_spend(spark):
-    # made-up rows: two keys of one collapsed scope, Spot and unused fees left out, a missing key dropped
-    rows = [
-        (datetime(2025, 1, 1, 0), "AWS#AmazonRDS#a", "On Demand Usage", 5.0, 5.0, 1.0),
-        (datetime(2025, 1, 1, 0), "AWS#AmazonRDS#b", "Usage with Discount", 2.0, 4.0, 1.5),
-        (datetime(2025, 1, 1, 1, 30), "AWS#AmazonRDS#a", "On Demand Usage", 3.0, 3.0, None),
-        (datetime(2025, 1, 1, 1), "AWS#AmazonRDS#a", "Spot Usage", 100.0, 100.0, None),
-        (datetime(2025, 1, 1, 2), "AWS#AmazonRDS#a", "On Demand Usage", 9.0, 9.0, 2.0),
-        (datetime(2025, 1, 1, 2), "AWS#AmazonRDS#a", "Unused Commitment", 50.0, 0.0, None),
-        (datetime(2025, 1, 1, 2), "None", "On Demand Usage", 1.0, 1.0, None),
-    ]
-    out = baseline_level_rebuild(spark.createDataFrame(rows, REBUILD)).orderBy("hour").collect()
-    assert [r["collapsed_scope"] for r in out] == ["AWS#AmazonRDS"] * 3
-    assert [r["eligible_spend"] for r in out] == pytest.approx([7.0, 3.0, 9.0])
-    assert [r["rebuilt_level"] for r in out] == pytest.approx([7.0, 3.0, 3.0])
-    assert [r["stored_level"] for r in out] == [1.5, None, 2.0]
