@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendcurve.operators import allocation as al
 from spendcurve.operators import baseline as bl
 from spendcurve.operators import basket as bk
+from spendcurve.operators import basket_terms as bt_terms
 from spendcurve.operators import offers as of
 from spendcurve.operators import forecast as fc
 from spendcurve.operators import late as lt
@@ -529,6 +530,13 @@ def commitment_basket_summary(spark, data_dir):
     return bk.basket_summary(_basket(spark, data_dir))
 
 
+def commitment_basket_terms(spark, data_dir):
+    """The whole basket for every term and payment option, beside the compute plan alone."""
+    t = load_tables(spark, data_dir)
+    offers, sizes = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("ec2_offers", "reservation_sizes"))
+    return bt_terms.basket_for_terms(t.usage, t.pricing, offers, sizes, choose_analysis_window(period_status(t.usage)))
+
+
 def plan_offer_comparison(spark, data_dir):
     """Every compute-plan term and payment option sized over the analysis window, ranked."""
     t = load_tables(spark, data_dir)
