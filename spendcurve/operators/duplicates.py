@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import hour_of
 from spendcurve.functions.frames import attach_row
+from spendcurve.operators.pricing import size_checked
 
 SAMPLE_SIZE = 20
 
@@ -35,12 +36,27 @@ def _with_hour(usage: DataFrame) -> DataFrame:
     return usage.withColumn("hour", hour_of("timestamp"))
 
 
+def line_key(usage: DataFrame) -> list[str]:
+    """The hourly line key, without optional columns that the table lacks."""
+    return [c for c in LINE_KEY if c == "hour" or c in usage.columns]
+
+
+def repeated_groups(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each combination of the columns' values that more than one row has, with its ``duplicate_instances``.
+
+    Hashes are counted first, so that only rows whose hash repeats are shuffled with all these columns.
+    """
+    hashed = rows.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return hashed.join(size_checked(repeated), "_hash", "left_semi").groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("duplicate_instances")
+    ).where("duplicate_instances > 1")
+
+
 def exact_duplicates(usage: DataFrame, sample: int = SAMPLE_SIZE) -> DataFrame:
     """The largest groups of identical rows, and surplus copies over all groups."""
     columns = usage.columns
-    groups = (
-        usage.groupBy(*columns).agg(F.count(F.lit(1)).alias("duplicate_instances")).where("duplicate_instances > 1")
-    )
+    groups = repeated_groups(usage, columns)
     surplus = groups.agg(F.coalesce(F.sum(F.col("duplicate_instances") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
     top = groups.orderBy(F.desc("duplicate_instances"), *[F.asc_nulls_last(c) for c in columns]).limit(sample)
     # ``surplus`` is a one-row aggregate.
@@ -56,20 +72,16 @@ def duplicate_key_rows(usage: DataFrame, sample: int = SAMPLE_SIZE) -> DataFrame
     Only the ``sample`` largest keys can supply the sample, so just those are
     joined back (a broadcast of at most ``sample`` rows).
     """
-    rows = _with_hour(usage)
-    non_null = rows
-    for c in LINE_KEY:
-        non_null = non_null.where(F.col(c).isNotNull())
-    sizes = non_null.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("duplicate_instances")).where(
-        "duplicate_instances > 1"
-    )
-    top_keys = sizes.orderBy(F.desc("duplicate_instances"), *[F.asc(c) for c in LINE_KEY]).limit(sample)
-    picked = non_null.join(F.broadcast(top_keys), on=list(LINE_KEY))
+    key = line_key(usage)
+    non_null = _with_hour(usage).na.drop(subset=key)
+    sizes = repeated_groups(non_null, key)
+    top_keys = sizes.orderBy(F.desc("duplicate_instances"), *[F.asc(c) for c in key]).limit(sample)
+    picked = non_null.join(F.broadcast(top_keys), on=key)
     return (
-        picked.orderBy(F.desc("duplicate_instances"), *[F.asc(c) for c in LINE_KEY], F.desc("on_demand_cost"))
+        picked.orderBy(F.desc("duplicate_instances"), *[F.asc(c) for c in key], F.desc("on_demand_cost"))
         .limit(sample)
         .select(
-            *LINE_KEY,
+            *key,
             "on_demand_cost",
             "amortized_cost",
             "commitment",
@@ -81,24 +93,18 @@ def duplicate_key_rows(usage: DataFrame, sample: int = SAMPLE_SIZE) -> DataFrame
 def duplicate_summary(usage: DataFrame) -> DataFrame:
     """Surplus counts and shares of exact copies and of repeated hourly line keys."""
     total = usage.agg(F.count(F.lit(1)).alias("_total"))
-    exact = (
-        usage.groupBy(*usage.columns)
-        .count()
-        .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count") - 1)), F.lit(0)).alias("_exact"))
-    )
-    keyed = (
-        _with_hour(usage)
-        .groupBy(*LINE_KEY)
-        .count()
-        .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count") - 1)), F.lit(0)).alias("_keyed"))
-    )
+    key = line_key(usage)
+    surplus = F.coalesce(F.sum(F.col("duplicate_instances") - 1), F.lit(0))
+    exact = repeated_groups(usage, usage.columns).agg(surplus.alias("_exact"))
+    keyed = repeated_groups(_with_hour(usage), key).agg(surplus.alias("_keyed"))
+    key_text = LINE_KEY_TEXT if key == list(LINE_KEY) else ", ".join(["analysis_timestamp", *key[1:]])
     # Three one-row aggregates.
     one = attach_row(total, exact, keyed)
     denominator = F.greatest(F.col("_total"), F.lit(1))
     return one.select(
         F.expr(
             f"stack(2, 'exact_full_row_duplicates', _exact, 'all columns', "
-            f"'duplicate_hourly_line_keys', _keyed, '{LINE_KEY_TEXT}') as (check_name, duplicate_count, key_columns_used)"
+            f"'duplicate_hourly_line_keys', _keyed, '{key_text}') as (check_name, duplicate_count, key_columns_used)"
         ),
         "_total",
     ).select(

@@ -253,15 +253,16 @@ USAGE_VALUE_DETAILS = {
 }
 
 
-def issue_rows(usage: DataFrame, pricing: DataFrame) -> list[tuple]:
+def issue_rows(usage: DataFrame, pricing: DataFrame | None) -> list[tuple]:
     """Issues as (severity, dataset, check_name, row_count, details) tuples.
 
+    Without ``pricing``, only the usage table is checked.
     One aggregation pass over each table; the per-cost-type counts (a handful
     of rows) are graded on the driver.
     """
     rows: list[tuple] = []
     usage_missing = _missing_columns(usage, vocab.REQUIRED_USAGE_COLUMNS)
-    pricing_missing = _missing_columns(pricing, vocab.REQUIRED_PRICING_COLUMNS)
+    pricing_missing = _missing_columns(pricing, vocab.REQUIRED_PRICING_COLUMNS) if pricing is not None else []
     for dataset, missing in (("usage", usage_missing), ("pricing", pricing_missing)):
         if missing:
             rows.append(("fatal", dataset, "required_columns", len(missing),
@@ -280,7 +281,7 @@ def issue_rows(usage: DataFrame, pricing: DataFrame) -> list[tuple]:
             n = sum(r[check] for r in counts)
             if n:
                 rows.append(("fatal", "usage", check, n, text))
-    if not pricing_missing:
+    if pricing is not None and not pricing_missing:
         n = _pricing_value_counts(pricing).first()["invalid_pricing_rate"]
         if n:
             rows.append(("fatal", "pricing", "invalid_pricing_rate", n, "rate NaN, infinite or below zero"))

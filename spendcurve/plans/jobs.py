@@ -24,6 +24,7 @@ from spendcurve.operators import frontier as fr
 from spendcurve.operators import pricing as pr
 from spendcurve.operators import profiling as pf
 from spendcurve.operators import readiness as rd
+from spendcurve.operators import records as rc
 from spendcurve.operators import savings as sv
 from spendcurve.operators import sensitivity as se
 from spendcurve.operators.periods import (
@@ -68,36 +69,43 @@ class JobResult:
 
 
 def data_readiness(usage: DataFrame, pricing: DataFrame) -> JobResult:
-    """Issues found in both inputs, with every profile and diagnostic table."""
-    ready = rd.usage_ready(usage)
+    """Issues found in both inputs, with every profile and diagnostic table.
+
+    The tables are made only when they are asked for. If required columns are
+    absent, the issues say so, and only the schema is listed beside them.
+    """
+    complete = set(vocab.REQUIRED_USAGE_COLUMNS) <= set(usage.columns) and set(vocab.REQUIRED_PRICING_COLUMNS) <= set(pricing.columns)
+    keyed = "price_list_key" in usage.columns
     tables = {
-        "schema_summary": rd.schema_summary(usage, pricing),
-        "billing_period_completeness": rd.billing_period_completeness(usage),
-        "null_profile": pf.null_profile(usage),
-        "cost_type_profile": pf.cost_type_profile(usage),
-        "monthly_dataset_profile": pf.monthly_dataset_profile(usage),
-        "duplicate_summary": du.duplicate_summary(usage),
-        "exact_duplicates": du.exact_duplicates(usage),
-        "duplicate_key_rows": du.duplicate_key_rows(usage),
-        "monthly_load_trend": dg.monthly_load_trend(usage),
-        "monthly_spike_flags": dg.monthly_spike_flags(usage),
-        "monthly_load_by_top_services": dg.monthly_load_by_top_services(usage),
-        "numeric_sanity": dg.numeric_sanity(usage),
-        "cost_usage_ratio_summary": dg.cost_usage_ratio_summary(usage),
-        "top_cost_per_usage_rows": dg.top_cost_per_usage_rows(usage),
-        "top_cost_rows": dg.top_cost_rows(usage),
-        "categorical_validation": dg.categorical_validation(usage),
-        "commitment_consistency_summary": dg.commitment_consistency_summary(usage),
-        "commitment_consistency_failures": dg.commitment_consistency_failures(usage),
-        "pricing_key_coverage": dg.pricing_key_coverage(usage, pricing),
-        "missing_price_key_rows": dg.missing_price_key_rows(usage, pricing),
-        "trend_direction": dg.trend_direction(usage),
-        "off_hour_timestamps": rd.off_hour_timestamps(ready),
+        "schema_summary": lambda: rd.schema_summary(usage, pricing),
+        "billing_period_completeness": lambda: rd.billing_period_completeness(usage),
+        "null_profile": lambda: pf.null_profile(usage),
+        "cost_type_profile": lambda: pf.cost_type_profile(usage),
+        "monthly_dataset_profile": lambda: pf.monthly_dataset_profile(usage),
+        "duplicate_summary": lambda: du.duplicate_summary(usage),
+        "exact_duplicates": lambda: du.exact_duplicates(usage),
+        "duplicate_key_rows": lambda: du.duplicate_key_rows(usage),
+        "monthly_load_trend": lambda: dg.monthly_load_trend(usage),
+        "monthly_spike_flags": lambda: dg.monthly_spike_flags(usage),
+        "monthly_load_by_top_services": lambda: dg.monthly_load_by_top_services(usage),
+        "numeric_sanity": lambda: dg.numeric_sanity(usage),
+        "cost_usage_ratio_summary": lambda: dg.cost_usage_ratio_summary(usage),
+        "top_cost_per_usage_rows": lambda: dg.top_cost_per_usage_rows(usage),
+        "top_cost_rows": lambda: dg.top_cost_rows(usage),
+        "categorical_validation": lambda: dg.categorical_validation(usage),
+        "commitment_consistency_summary": lambda: dg.commitment_consistency_summary(usage),
+        "commitment_consistency_failures": lambda: dg.commitment_consistency_failures(usage),
+        "pricing_key_coverage": lambda: dg.pricing_key_coverage(usage, pricing),
+        "missing_price_key_rows": lambda: dg.missing_price_key_rows(usage, pricing),
+        "trend_direction": lambda: dg.trend_direction(usage),
+        "off_hour_timestamps": lambda: rd.off_hour_timestamps(rd.usage_ready(usage)),
     }
+    priced = ("pricing_key_coverage", "missing_price_key_rows")
+    tables = {name: table for name, table in tables.items() if name == "schema_summary" or complete and (keyed or name not in priced)}
     return JobResult(
         main=rd.data_quality_issues(usage, pricing),
         tables=tables,
-        metrics=rd.readiness_metrics(usage, pricing),
+        metrics=(lambda: rc.readiness_record(usage, pricing)) if complete and keyed else None,
     )
 
 
@@ -237,16 +245,7 @@ def baseline_backtest(usage: DataFrame, pricing: DataFrame, months_back: int = 9
     scenarios = bt.scenario_table(study, level)
     report = bt.backtest_report(study, scenarios)
     monthly = bt.backtest_monthly(study, scenarios)
-    b = report.where("scenario = 'baseline'").select(
-        F.col("net_savings").alias("baseline_net_savings"), F.col("utilization").alias("baseline_utilization"))
-    o = report.where("scenario = 'optimal'").select(
-        F.col("net_savings").alias("optimal_net_savings"), F.col("commitment_per_hour").alias("optimal_commitment"))
-    metrics = attach_row(b, o).select(
-        F.lit(anchor).alias("anchor_period"),
-        F.lit(level).alias("baseline_commitment"),
-        "*",
-        (F.col("optimal_net_savings") - F.col("baseline_net_savings")).alias("savings_gap"),
-    )
+    partial = tuple(p for p, ok in period_status(usage) if not ok)
     return JobResult(
         main=report,
         tables={
@@ -254,7 +253,10 @@ def baseline_backtest(usage: DataFrame, pricing: DataFrame, months_back: int = 9
             "backtest_gap": lambda: bt.backtest_gap(monthly),
             "backtest_reconciliation": lambda: bt.backtest_reconciliation(report, monthly),
         },
-        metrics=metrics,
+        metrics=lambda: rc.backtest_record(
+            usage, pricing, report, bt.backtest_reconciliation(report, monthly), pr.optimizer_warnings(study.priced, pricing),
+            anchor, study.windows[0].periods, partial,
+        ),
     )
 
 
@@ -283,12 +285,6 @@ def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months:
     state = audit_state(usage, pricing, months, gate)
     monthly = au.commitment_monthly(state.audit)
     review = au.review_priority(state.inventory)
-    counts = state.inventory.agg(
-        F.count(F.lit(1)).cast("bigint").alias("commitments"),
-        F.count_if(F.col("assessment") == "over_committed").cast("bigint").alias("over_committed"),
-        F.count_if(F.col("assessment") == "under_committed").cast("bigint").alias("under_committed"),
-        F.count_if(F.col("assessment") == "well_sized").cast("bigint").alias("well_sized"),
-    )
     return JobResult(
         main=au.commitment_audit_report(state.inventory),
         tables={
@@ -301,7 +297,7 @@ def commitment_audit(usage: DataFrame, pricing: DataFrame | None = None, months:
             "review_priority": review,
             "utilization_matrix": lambda: au.utilization_matrix(review, monthly, list(state.window.periods)),
         },
-        metrics=counts,
+        metrics=lambda: rc.audit_record(usage, state.rows, state.audit, state.inventory, state.window.periods, state.window.partial),
         partitioned={"audit_rows": ["billing_period"]},
     )
 

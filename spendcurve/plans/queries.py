@@ -28,6 +28,7 @@ from spendcurve.operators import frontier as fr
 from spendcurve.operators import pricing as pr
 from spendcurve.operators import profiling as pf
 from spendcurve.operators import readiness as rd
+from spendcurve.operators import records as rc
 from spendcurve.operators import savings as sv
 from spendcurve.operators import sensitivity as se
 from spendcurve.operators.periods import (
@@ -92,6 +93,12 @@ def readiness_metrics(spark, data_dir):
     return rd.readiness_metrics(t.usage, t.pricing)
 
 
+def readiness_payload(spark, data_dir):
+    """The record of the readiness job: trust level, periods, trend, duplicates, anomalies and missing prices."""
+    t = load_tables(spark, data_dir)
+    return rc.readiness_record(t.usage, t.pricing)
+
+
 def schema_summary(spark, data_dir):
     t = load_tables(spark, data_dir)
     return rd.schema_summary(t.usage, t.pricing)
@@ -422,8 +429,14 @@ def utilization_matrix(spark, data_dir):
     return au.utilization_matrix(review, au.commitment_monthly(state.audit), list(state.window.periods))
 
 
-def commitment_audit_report(spark, data_dir):
-    return au.commitment_audit_report(_audit(spark, data_dir, gate=True).inventory)
+def commitment_audit_report(spark, data_dir, out_dir=None):
+    t = load_tables(spark, data_dir)
+    return _report(jobs.commitment_audit(t.usage, t.pricing), "commitment_audit", out_dir)
+
+
+def audit_payload(spark, data_dir):
+    """The record of the commitment audit: counts by sizing, totals, gaps and warnings."""
+    return jobs.commitment_audit(_usage(spark, data_dir)).payload()
 
 
 # -- frontier -------------------------------------------------------------------------------
@@ -508,6 +521,12 @@ def baseline_coverage_rebuild(spark, data_dir):
     return bl.baseline_coverage(t.usage, t.pricing)
 
 
+def backtest_payload(spark, data_dir):
+    """The record of the backtest: its window, the gap between baseline and optimum, and warnings."""
+    t = load_tables(spark, data_dir)
+    return jobs.baseline_backtest(t.usage, t.pricing, gate=False).payload()
+
+
 def finding_flags(spark, data_dir):
     t = load_tables(spark, data_dir)
     return jobs.finding_flags(t.usage, t.pricing)

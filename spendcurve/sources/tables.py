@@ -35,23 +35,27 @@ def _table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table; files with nanosecond timestamps need a setting, which stays in the session."""
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return _normalise_timestamps(spark.read.parquet(path))
+
+
 def _normalise_timestamps(df: DataFrame) -> DataFrame:
     """Turn timestamps read as long nanoseconds or zoned timestamps into timestamp_ntz."""
     types = dict(df.dtypes)
     changes = {}
     for name in TIMESTAMP_COLUMNS:
-        kind = types.get(name)
-        if kind == "bigint":
-            seconds = (F.expr(f"`{name}` div 1000") / F.lit(1_000_000)).cast("decimal(18,6)")
+        micros = {"bigint": F.expr(f"`{name}` div 1000"), "timestamp": F.unix_micros(name) if name in types else None}.get(types.get(name))
+        if micros is not None:  # since the epoch in UTC, whatever the session's time zone
+            seconds = (micros / F.lit(1_000_000)).cast("decimal(18,6)")
             changes[name] = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-        elif kind == "timestamp":
-            changes[name] = F.col(name).cast("timestamp_ntz")
     return df.withColumns(changes) if changes else df
 
 
 def read_cost_usage(spark: SparkSession, location: str) -> DataFrame:
     """The hourly cost-and-usage fact table."""
-    return _normalise_timestamps(spark.read.parquet(_table_path(location, USAGE_TABLE)))
+    return _read(spark, _table_path(location, USAGE_TABLE))
 
 
 def read_price_options(spark: SparkSession, location: str) -> DataFrame:
@@ -61,7 +65,7 @@ def read_price_options(spark: SparkSession, location: str) -> DataFrame:
 
 def read_cost_usage_late(spark: SparkSession, location: str) -> DataFrame:
     """Cost lines delivered after the main extract, with ``delivered_at``."""
-    return _normalise_timestamps(spark.read.parquet(_table_path(location, LATE_TABLE)))
+    return _read(spark, _table_path(location, LATE_TABLE))
 
 
 def read_commitment_inventory(spark: SparkSession, path: str) -> DataFrame:
