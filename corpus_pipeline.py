@@ -64,7 +64,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     key = F.xxhash64(*docs.columns)
     taken = mixing.words_taken(mixing.mix_sources(docs.select(key.alias("doc_id"), "text", "source")))
-    share = taken.groupBy(F.col("doc_id").alias("key")).agg((F.sum("taken") / F.sum("size")).alias("share")).where("share > 0")
+    share = taken.groupBy(F.col("doc_id").alias("key")).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share")).where("share > 0")
     chance = F.pmod(F.xxhash64("key", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     copies = share.select("key", F.floor(F.col("share") + chance).cast("int").alias("copies")).where("copies > 0")
     keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
