@@ -22,8 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unlike Python, the pattern does not count the characters 1C to 1F as white space.
 WORD_PATTERN = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 
-# Distinct words whose ids a task remembers before it starts anew; so its memory is bounded.
-KNOWN_WORDS = 300_000
+# Distinct words whose ids a task remembers before it starts anew. It also keeps those of the time before, so its memory is bounded by twice as many.
+KNOWN_WORDS = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,7 +68,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     shared = spark.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, known = shared.value, {}
+        ranks, known, earlier = shared.value, {}, {}
         words, pieces = re.compile(WORD_PATTERN).findall, regex.compile(SPLIT_PATTERN).findall
 
         def merged_ids(word: str) -> bytes:
@@ -81,11 +81,11 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
                 found = words(text.as_py() or "")
                 for word in found:
                     if word not in known:
-                        known[word] = merged_ids(word)
+                        known[word] = earlier.get(word) or merged_ids(word)
                 ids += b"".join(map(known.__getitem__, found))
                 ends.append(len(ids) // ends.itemsize)
                 if len(known) > KNOWN_WORDS:
-                    known.clear()
+                    known, earlier = {}, known
             yield pa.ListArray.from_arrays(*(pa.array(np.frombuffer(part, "int32")) for part in (ends, ids)))
 
     return F.arrow_udf(encoded, "array<int>")(text)
