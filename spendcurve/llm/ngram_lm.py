@@ -1,198 +1,188 @@
-"""A word n-gram language model with backoff, kept as a table of weights.
-
-A word has its discounted share of the longest n-gram before it that it follows
-in the training texts, times the backoff weight of each longer one. In
-logarithms, a text's score is a sum with one weight for each of its n-grams:
-what the n-gram adds to the score of its last word over the next shorter one,
-and its backoff as the context of the next word. So no text is walked word by
-word: its n-grams are joined to their weights.
-
-The table has each word, and each longer n-gram that occurs at least
-``LEAST_COUNT`` times, whatever the size of the corpus. It stays in Spark. Only the
-weights of the most frequent n-grams are also sent to every task, which saves
-most rows of the join and changes no score.
+"""Log-probabilities of texts under a word n-gram model, as a walk through a weighted backoff automaton.
+
+The states are the word sequences of the training texts that are shorter than
+the model's order. A state has an arc for each word that follows it there. The
+arc carries the word's smoothed probability and leads to the longest state that
+ends with this word. A failure arc leads to the state without the first word and
+carries the probability that is left for it. A text is walked once from left to
+right: its score is the sum of the logarithms of the arcs taken.
+
+No sequence is too rare for the automaton, so it grows with the corpus and is
+never held in one place. Texts are dealt to chunks of bounded size. Each chunk
+lists its distinct n-grams; these lists are cut into ranges of their hashes,
+whose tasks add up the counts of all chunks and send each chunk those it asked
+for. With them, a chunk builds the part of the automaton that its texts touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spendcurve.llm.words import END, pair_hashes, texts_of_hashes
-from spendcurve.session import require_checkpoint_dir
+from spendcurve.llm.words import END, run_hashes, texts_of_hashes
 
-LEAST_COUNT = 2  # what occurs once may never occur again
-SENT_SHARE = 1e-6  # n-grams with this share of all tokens are sent to every task: at most 1 / SENT_SHARE of each length
-SLICE_TEXTS = 1024
-PSEUDO_COUNT, DISCOUNT = 0.1, 0.5
-NONE = -1
-OUTPUT = ("n_tokens", "n_known", "base_score", "score")
+ORDER = 3
+PSEUDO_COUNT = 0.1  # of each word, and of one unknown word
+# What the next shorter sequence says weighs as much as so many occurrences after one word, and after more words.
+PRIOR_AFTER_ONE, PRIOR_AFTER_MORE = 50.0, 2.0
+CHUNK_BYTES = 4 << 20  # of texts whose n-grams are looked up together
+RANGE_BYTES = 8 << 20  # of texts whose distinct n-grams would fill a range of hashes
+OUTPUT = {
+    "n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(),
+    "base_score": T.DoubleType(), "score": T.DoubleType(),
+}
 
 
 @dataclass
-class Model:
-    """``weights`` has a row for each n-gram: key, n (how often it occurs), base, gain and backoff.
+class Vocabulary:
+    """The tokens of the training texts, and how many of them are distinct."""
 
-    ``base`` is the log10 share of a single word, and null for longer n-grams.
-    ``gain`` is what the n-gram adds to the log10 probability of its last word,
-    and ``backoff`` what it adds to that of the next word.
-    """
-
-    weights: DataFrame
-    order: int
     tokens: int
     distinct: int
 
-    @property
-    def all_counts(self) -> float:
-        """What the smoothed counts of all tokens, and of one unknown token, add up to."""
-        return self.tokens + PSEUDO_COUNT * (self.distinct + 1)
-
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct + 1))
 
-def places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted ``known``, or NONE."""
-    if not len(known):
-        return np.full(len(values), NONE)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, NONE)
 
+def learn_vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count the tokens of all documents (text): words, and one end for each text."""
 
-def longer_grams(hashes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from 2 to ``order``, the n-grams of some texts: keys of all but the last word, of all but the first, and of the whole.
-
-    N-grams may start with the end of the text before, but do not reach over it.
-    """
-    at = np.arange(len(hashes))
-    context, suffix = np.concatenate([np.array([END], "uint64"), hashes[:-1]])[:len(hashes)], hashes
-    for _ in range(order - 1):
-        keys = pair_hashes(context, suffix)
-        yield context, suffix, keys
-        follows = (at[1:] == at[:-1] + 1) & (hashes[at[:-1]] != np.uint64(END))
-        at, context, suffix = at[1:][follows], keys[:-1][follows], keys[1:][follows]
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = np.unique(texts_of_hashes(batch[0].to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view("int64")), pa.array(n)], ["word", "n"])
 
+    words = texts.select(F.col("text").cast("binary")).mapInArrow(counted, "word long, n long")
+    return Vocabulary(*words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
 
-def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram occurs (context, suffix, n); a single word has a null context and itself as suffix."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), SLICE_TEXTS):
-                hashes, _ = texts_of_hashes(text.as_py() for text in batch[0].slice(start, SLICE_TEXTS))
-                words, n = np.unique(hashes, return_counts=True)
-                yield rows(pa.nulls(len(words), pa.int64()), words, n)
-                for context, suffix, keys in longer_grams(hashes, order):
-                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    yield rows(pa.array(context[first].view("int64")), suffix[first], n)
+def grams_before(hashes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: a hash of the n-gram that ends at each token, and whether there is one.
 
-    def rows(context: pa.Array, suffix: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([context, pa.array(suffix.view("int64")), pa.array(n)], ["context", "suffix", "n"])
+    An n-gram may start with the end of the text before, but does not reach over it.
+    """
+    before = np.concatenate([np.full(order - 1, END, "uint64"), hashes])
+    found, inside = [], np.ones(len(hashes), bool)
+    for length in range(1, order + 1):
+        if length > 2:
+            inside = inside & (before[order + 1 - length:][:len(hashes)] != np.uint64(END))
+        found.append((run_hashes(before[order - length:], length), inside))
+    return found
 
-    return texts.mapInArrow(counted, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers of 64 bits, first bytes first, as these compress well in sorted or small numbers."""
+    return np.ascontiguousarray(values.astype("int64").view("uint8").reshape(-1, 8).T).tobytes()
 
-def learn(docs: DataFrame, order: int = 3) -> Model:
-    """Learn a model of n-grams of up to ``order`` words from all documents (text).
 
-    A null text counts as an empty one. Without documents, every token is unknown.
-    An n-gram has its discounted share of its context. The backoff of a context
-    spreads what these shares leave over the other words, so the probabilities
-    after each context add up to 1.
-    """
-    require_checkpoint_dir(docs.sparkSession)
-    single = F.col("context").isNull()
-    counts = (
-        count_grams(docs.select(F.col("text").cast("binary")), order)
-        .where(single | (F.col("n") >= LEAST_COUNT))
-        .withColumn("key", F.when(single, F.col("suffix")).otherwise(F.xxhash64("context", "suffix")))
-        .checkpoint()
-    )
-    tokens, distinct = counts.where(single).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(counts, order, tokens, distinct)
-
-    of_context = counts.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
-    shares = counts.join(of_context, "context", "left").select(
-        "key", "context", "suffix", "n",
-        F.when(single, (F.col("n") + PSEUDO_COUNT) / model.all_counts)
-        .otherwise((F.col("n") - DISCOUNT) / F.col("context_n")).alias("share"),
-    )
-    longer = shares.where(~single).join(
-        shares.select(F.col("key").alias("suffix"), F.col("share").alias("shorter")), "suffix"
-    ).select("key", "context", "n", "share", "shorter")
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(8, -1).T).view("int64").ravel()
 
-    def left(share: str) -> Column:
-        return F.greatest(1 - F.sum(share), F.lit(1e-12))
 
-    backoffs = longer.groupBy("context").agg(F.log10(left("share") / left("shorter")).alias("backoff")).checkpoint()
-    gains = longer.join(backoffs, "context").select(
-        "key", "n", F.lit(None).cast("double").alias("base"),
-        (F.log10(F.col("share") / F.col("shorter")) - F.col("backoff")).alias("gain"),
-    )
-    words = shares.where(single).select("key", "n", F.log10("share").alias("base"), F.log10("share").alias("gain"))
-    model.weights = words.unionByName(gains).join(
-        backoffs.withColumnRenamed("context", "key"), "key", "left"
-    ).select("key", "n", "base", "gain", F.coalesce("backoff", F.lit(0.0)).alias("backoff")).checkpoint()
-    return model
+def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
+    """Sum what the arcs of one text carry. Both lists have, for each length of state, an entry for each token; 0 is no arc."""
+    total, longest = 0.0, len(arcs) - 1
+    state = min(1, longest)  # the end of the text before
+    for token in range(len(arcs[0])):
+        while state and not arcs[state][token]:
+            total += failures[state][token]
+            state -= 1
+        total += arcs[state][token]
+        state = min(state + 1, longest)
+    return total
 
 
-def score(docs: DataFrame, model: Model, sent_share: float = SENT_SHARE) -> DataFrame:
-    """Score each document (text): its columns, and n_tokens, n_known, base_score and score.
+def score(
+    docs: DataFrame, is_training: Column, order: int = ORDER, chunk_bytes: int = CHUNK_BYTES, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Score each document (text) by a model of n-grams of up to ``order`` words of those where ``is_training`` holds.
 
-    Tokens are words and one end for each text; known ones occur in the training
+    Returns the columns of the documents, and n_tokens, n_known, train_tokens,
+    base_score and score; input columns named like these are replaced. Tokens
+    are words and one end for each text, and known ones occur in the training
     texts. Both scores are log10 probabilities of the whole text: base_score by
-    the shares of single tokens, score by the n-grams. Input columns named
-    like these are replaced. A null text counts as an empty one. Repeated rows are scored each.
+    the shares of single tokens, score by the walk. A null text counts as an
+    empty one, and a null ``is_training`` as false. Repeated rows count and are
+    scored each. Without training texts every token is unknown.
     """
-    weights = model.weights.select(
-        "key", "n", F.col("base").isNotNull().cast("long").alias("known"),
-        F.coalesce("base", F.lit(0.0)).alias("base"), (F.col("gain") + F.col("backoff")).alias("score"),
-    )
-    is_sent = F.col("n") >= sent_share * model.tokens
-    sent = weights.where(is_sent).drop("n").toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in sent.columns])
-    order = model.order
-
-    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keys, *values = shared.value
-        for texts in batches:
-            rows, rest = [], [np.array([], "int64")]
-            for text in texts:
-                hashes, _ = texts_of_hashes([text.as_py()])
-                grams = np.concatenate([hashes, *(found for *_, found in longer_grams(hashes, order))]).view("int64")
-                at = places(grams, keys)
-                rows.append((len(hashes), *(value[at[at >= 0]].sum() for value in values)))
-                rest.append(grams[at < 0])
-            columns = zip(*rows) if rows else [()] * 4
-            ends = np.cumsum([len(part) for part in rest]).astype("int32")
-            yield pa.StructArray.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rest)))],
-                ["n_tokens", "known", "base", "score", "rest"],
-            )
-
-    sum_udf = F.arrow_udf(summed, "n_tokens long, known long, base double, score double, rest array<long>")
+    learns = F.coalesce(is_training, F.lit(False))
+    vocabulary = learn_vocabulary(docs.where(learns))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, ranges = size // chunk_bytes + 1, size // range_bytes + 1
+
+    hashed = [name for name, kind in docs.dtypes if "map<" not in kind]
     kept = [name for name in docs.columns if name not in OUTPUT]
-    sums = docs.select(
-        F.struct(*kept).alias("doc"), sum_udf(F.col("text").cast("binary")).alias("sent")
-    ).checkpoint().withColumn("row", F.monotonically_increasing_id())  # the same in each run, as the rows stay as written
-
-    joined = (
-        sums.select("row", F.explode("sent.rest").alias("key"))
-        .join(weights.where(~is_sent).drop("n"), "key")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(name) for name in ("known", "base", "score")))
+    dealt = docs.select(
+        F.pmod(F.xxhash64(*hashed), F.lit(chunks)).alias("chunk"), learns.alias("learns"), F.struct(*kept).alias("doc")
     )
 
-    def total(name: str) -> Column:
-        return F.col(f"sent.{name}") + F.coalesce(name, F.lit(0))
-
-    unknown = (F.col("sent.n_tokens") - total("known")) * F.lit(log10(PSEUDO_COUNT / model.all_counts))
-    return sums.join(joined, "row", "left").select(
-        "doc.*", "sent.n_tokens", total("known").alias("n_known"),
-        (total("base") + unknown).alias("base_score"), (total("score") + unknown).alias("score"),
+    def grams_of(rows: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        hashes, ends = texts_of_hashes(pc.struct_field(rows["doc"], "text").cast(pa.binary()).to_pylist())
+        return ends, grams_before(hashes, order)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        ends, grams = grams_of(rows)
+        counts = np.repeat(rows["learns"].to_numpy(), np.diff(ends, prepend=-1))
+        keys, at = np.unique(np.concatenate([g[inside] for g, inside in grams]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([counts[inside] for _, inside in grams]), len(keys))
+        cuts = np.searchsorted((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24), np.arange(ranges + 1))
+        parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        return pa.table({
+            "chunk": pa.array([rows["chunk"][0].as_py()] * len(parts), pa.int64()),
+            "range": pa.array([i for i, _ in parts], pa.int64()),
+            "keys": pa.array([packed(keys[part]) for _, part in parts], pa.binary()),
+            "n": pa.array([packed(n[part]) for _, part in parts], pa.binary()),
+        })
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        lists = [unpacked(keys.as_py()) for keys in asked["keys"]]
+        _, at = np.unique(np.concatenate(lists), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([unpacked(n.as_py()) for n in asked["n"]]))[at]
+        answers = np.split(totals, np.cumsum([len(keys) for keys in lists])[:-1])
+        return asked.select(["chunk", "range"]).append_column("n", pa.array(map(packed, answers), pa.binary()))
+
+    def walked(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        ends, grams = grams_of(rows)
+        totals = np.concatenate([unpacked(n.as_py()) for n in answers.sort_by("range")["n"]])
+        _, at = np.unique(np.concatenate([g[inside] for g, inside in grams]), return_inverse=True)
+        found = iter(np.split(totals[at], np.cumsum([inside.sum() for _, inside in grams])[:-1]))
+        counts = [np.zeros(len(inside)) for _, inside in grams]
+        for count, (_, inside) in zip(counts, grams):
+            count[inside] = next(found)
+
+        shares = vocabulary.shares(counts[0])
+        arcs, failures = [np.log10(shares)], [np.zeros(len(shares))]
+        for length in range(1, order):
+            prior = PRIOR_AFTER_ONE if length == 1 else PRIOR_AFTER_MORE
+            of_state = np.roll(counts[length - 1], 1)  # the first text follows an end, as the last token is
+            shares = (counts[length] + prior * shares) / (of_state + prior)
+            arcs.append(np.where(counts[length] > 0, np.log10(shares), 0))
+            failures.append(np.log10(prior / (of_state + prior)))
+
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        scores = [
+            walk([a[start:end + 1].tolist() for a in arcs], [f[start:end + 1].tolist() for f in failures])
+            for start, end in zip(starts, ends)
+        ]
+        return pa.table({
+            "doc": rows["doc"],
+            "n_tokens": ends + 1 - starts,
+            "n_known": np.add.reduceat((counts[0] > 0).astype("int64"), starts),
+            "train_tokens": np.full(len(ends), vocabulary.tokens),
+            "base_score": np.add.reduceat(arcs[0], starts),
+            "score": pa.array(scores, pa.float64()),
+        })
+
+    answers = (
+        dealt.groupBy("chunk").applyInArrow(ask, "chunk long, range long, keys binary, n binary")
+        .groupBy("range").applyInArrow(add_up, "chunk long, range long, n binary")
     )
+    output = T.StructType([dealt.schema["doc"], *(T.StructField(name, kind) for name, kind in OUTPUT.items())])
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(walked, output).select("doc.*", *OUTPUT)

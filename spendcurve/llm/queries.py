@@ -74,10 +74,8 @@ def _remainder(divisor: int) -> Column:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a language model learned from nine in ten of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (_remainder(10) == 0).alias("held_out"))
-    model = ngram_lm.learn(docs.where(~F.col("held_out")))
-    return ngram_lm.score(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score",
+    return ngram_lm.score(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

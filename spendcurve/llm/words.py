@@ -10,7 +10,6 @@ import xxhash
 # Stands after the last word of a text; no word is empty.
 END = xxhash.xxh3_64_intdigest(b"")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5  # of XXH64
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -31,20 +30,3 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         runs = (runs ^ (runs >> np.uint64(29))) * _FACTOR + hashes[i:i + len(runs)]
     return runs
-
-
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64(first, second)`` gives for two columns of longs."""
-    one, two, three, four, five = (np.uint64(prime) for prime in _PRIMES)
-
-    def turned(values: np.ndarray, bits: int) -> np.ndarray:
-        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
-
-    hashes = np.full(len(first), 42, "uint64")  # Spark's seed
-    for values in (first, second):
-        hashes = (hashes + five + np.uint64(8)) ^ turned(values * two, 31) * one
-        hashes = turned(hashes, 27) * one + four
-        hashes = (hashes ^ hashes >> np.uint64(33)) * two
-        hashes = (hashes ^ hashes >> np.uint64(29)) * three
-        hashes ^= hashes >> np.uint64(32)
-    return hashes

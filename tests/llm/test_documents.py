@@ -4,12 +4,11 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendcurve.llm import fingerprint, language, mixing, near_dup, ngram_lm, quality, sharding
-from spendcurve.llm.words import pair_hashes, run_hashes, word_hashes
+from spendcurve.llm.words import run_hashes, word_hashes
 
 
 def test_shards_keep_equal_texts_together_and_number_them_without_gaps(spark, odd_docs):
@@ -108,20 +107,17 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
-def backed_off(grams, context, word):
-    """The probability of a word after a context, by the definition: the longest known n-gram's share, times backoffs."""
+def smoothed(grams, context, word):
+    """The probability of a word after a context, by the definition: occurrences, and what the shorter context says."""
     if not context:
-        all_counts = sum(n for gram, n in grams.items() if len(gram) == 1) + 0.1 * (sum(len(gram) == 1 for gram in grams) + 1)
-        return (grams.get((word,), 0) + 0.1) / all_counts
-    if grams.get((*context, word), 0) > 1:
-        return (grams[*context, word] - 0.5) / grams[context]
-    after = [gram[-1] for gram, n in grams.items() if gram[:-1] == context and n > 1]
-    left = 1 - sum(backed_off(grams, context, w) for w in after)
-    return left / (1 - sum(backed_off(grams, context[1:], w) for w in after)) * backed_off(grams, context[1:], word)
+        words = [n for gram, n in grams.items() if len(gram) == 1]
+        return (grams[word,] + 0.1) / (sum(words) + 0.1 * (len(words) + 1))
+    prior = ngram_lm.PRIOR_AFTER_ONE if len(context) == 1 else ngram_lm.PRIOR_AFTER_MORE
+    return (grams[*context, word] + prior * smoothed(grams, context[1:], word)) / (grams[context] + prior)
 
 
-@pytest.mark.parametrize("sent_share", [0, 0.05, 2])
-def test_scores_follow_the_definition_and_probabilities_add_up(spark, sent_share):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 40])
+def test_scores_follow_the_definition_and_probabilities_add_up(spark, part_bytes):
     texts = ["a b a b c", "a b d", "b a b c", "a b c", None] * 5 + ["e a b", "d d d c"]
     grams = Counter()
     for text in texts:
@@ -131,40 +127,39 @@ def test_scores_follow_the_definition_and_probabilities_add_up(spark, sent_share
         grams.update(zip(words, words[1:-1], words[2:]))
     vocabulary = [gram[0] for gram in grams if len(gram) == 1]
     for context in {gram[:-1] for gram in grams}:
-        assert sum(backed_off(grams, context, word) for word in [*vocabulary, "unknown"]) == pytest.approx(1)
+        assert sum(smoothed(grams, context, word) for word in [*vocabulary, "unknown"]) == pytest.approx(1)
 
-    model = ngram_lm.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
-    scored = spark.createDataFrame([(t,) for t in {*texts, "c a b", "a new b c", "b b b a", "e e"}], "text string")
-    for row in ngram_lm.score(scored, model, sent_share).collect():
+    others = ["c a b", "a new b c", "b b b a", "e e", None]
+    docs = spark.createDataFrame([(t, True) for t in texts] + [(t, False) for t in others[:3]] + [(t, None) for t in others[3:]], "text string, learn boolean")
+    rows = ngram_lm.score(docs, F.col("learn"), chunk_bytes=part_bytes, range_bytes=part_bytes).collect()
+    assert Counter(row.text for row in rows) == Counter(texts + others)
+    for row in rows:
         words = ["", *(row.text or "").split(), ""]
-        expected = sum(math.log10(backed_off(grams, tuple(words[max(0, i - 2):i]), words[i])) for i in range(1, len(words)))
+        expected = sum(math.log10(smoothed(grams, tuple(words[max(0, i - 2):i]), words[i])) for i in range(1, len(words)))
         assert row.score == pytest.approx(expected)
+    assert all(row.score == pytest.approx(row.base_score) for row in ngram_lm.score(docs, F.col("learn"), order=1).collect())
 
 
 def test_word_sequences_count_however_large_the_corpus_is(spark):
-    texts = spark.range(32).select(F.when(F.col("id") < 2, "x y z").otherwise(F.repeat(F.lit("a "), 100_000)).alias("text"))
-    row = ngram_lm.score(spark.createDataFrame([("x y z",)], "text string"), ngram_lm.learn(texts)).first()
+    texts = spark.range(33).select(
+        "id", F.when(F.col("id") < 3, "x y z").otherwise(F.repeat(F.lit("a "), 100_000)).alias("text")
+    )
+    row = ngram_lm.score(texts, F.col("id") > 0, chunk_bytes=1 << 18).where("id = 0").first()
     assert row.score > row.base_score + 10
 
 
-def test_pair_hashes_equal_sparks(spark):
-    pairs = [(0, 0), (1, -1), (-2 ** 63, 2 ** 63 - 1), (123456789012345, -987654321)]
-    rows = spark.createDataFrame(pairs, "a long, b long").select("a", "b", F.xxhash64("a", "b").alias("hash")).collect()
-    first, second, hashes = (np.array(column, "int64") for column in zip(*rows))
-    assert (pair_hashes(first.view("uint64"), second.view("uint64")).view("int64") == hashes).all()
-
-
 def test_scores_count_every_token(spark, odd_docs):
     train = odd_docs.where("doc_id < 6")
-    rows = ngram_lm.score(odd_docs, ngram_lm.learn(train)).collect()
+    rows = ngram_lm.score(odd_docs, F.col("doc_id") < 6).collect()
     words = Counter(w for r in train.collect() for w in [*(r.text or "").lower().split(), ""])
     total = sum(words.values()) + 0.1 * (len(words) + 1)
     assert len(rows) == odd_docs.count()
     for row in rows:
         tokens = [*(row.text or "").lower().split(), ""]
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(w in words for w in tokens))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in words for w in tokens), sum(words.values()))
         assert row.base_score == pytest.approx(sum(math.log10((words[w] + 0.1) / total) for w in tokens))
-    assert ngram_lm.score(odd_docs, ngram_lm.learn(train.limit(0))).where("n_known > 0").count() == 0
+    assert ngram_lm.score(odd_docs, F.lit(False)).where("n_known > 0").count() == 0
+    assert ngram_lm.score(odd_docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_language_of_held_out_texts(spark, odd_docs):
