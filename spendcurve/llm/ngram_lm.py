@@ -12,16 +12,17 @@ never held in one place. Texts are dealt to chunks of bounded size. Each chunk
 lists its distinct n-grams; these lists are cut into ranges of their hashes,
 whose tasks add up the counts of all chunks and send each chunk those it asked
 for. With them, a chunk builds the part of the automaton that its texts touch.
+
+Single words have hashes of 64 bits. Those of longer n-grams are as wide as keeps
+the chance that one takes the count of another below one in 2 ** SPARE_BITS.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,37 +33,15 @@ ORDER = 3
 PSEUDO_COUNT = 0.1  # of each word, and of one unknown word
 # What the next shorter sequence says weighs as much as so many occurrences after one word, and after more words.
 PRIOR_AFTER_ONE, PRIOR_AFTER_MORE = 50.0, 2.0
-CHUNK_BYTES = 4 << 20  # of texts whose n-grams are looked up together
+CHUNK_BYTES = 2 << 20  # of texts whose n-grams are looked up together
 RANGE_BYTES = 8 << 20  # of texts whose distinct n-grams would fill a range of hashes
+LEAST_BITS, SPARE_BITS = 48, 18  # of the hashes of longer n-grams: at least, and beyond those that number the bytes of all texts
 OUTPUT = {
     "n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(),
     "base_score": T.DoubleType(), "score": T.DoubleType(),
 }
 
 
-@dataclass
-class Vocabulary:
-    """The tokens of the training texts, and how many of them are distinct."""
-
-    tokens: int
-    distinct: int
-
-    def shares(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct + 1))
-
-
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count the tokens of all documents (text): words, and one end for each text."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = np.unique(texts_of_hashes(batch[0].to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view("int64")), pa.array(n)], ["word", "n"])
-
-    words = texts.select(F.col("text").cast("binary")).mapInArrow(counted, "word long, n long")
-    return Vocabulary(*words.groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first())
-
-
 def grams_before(hashes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``: a hash of the n-gram that ends at each token, and whether there is one.
 
@@ -78,12 +57,12 @@ def grams_before(hashes: np.ndarray, order: int) -> list[tuple[np.ndarray, np.nd
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers of 64 bits, first bytes first, as these compress well in sorted or small numbers."""
-    return np.ascontiguousarray(values.astype("int64").view("uint8").reshape(-1, 8).T).tobytes()
+    """Numbers of 64 bits, compressed. All first bytes stand together, then all second ones, as most bytes of small numbers are 0."""
+    return zstandard.compress(values.astype("int64").view("uint8").reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "uint8").reshape(8, -1).T).view("int64").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "uint8").reshape(8, -1).T).view("int64").ravel()
 
 
 def walk(arcs: list[list[float]], failures: list[list[float]]) -> float:
@@ -113,9 +92,9 @@ def score(
     scored each. Without training texts every token is unknown.
     """
     learns = F.coalesce(is_training, F.lit(False))
-    vocabulary = learn_vocabulary(docs.where(learns))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, ranges = size // chunk_bytes + 1, size // range_bytes + 1
+    unused_bits = np.uint64(max(0, 64 - max(LEAST_BITS, SPARE_BITS + size.bit_length())))
 
     hashed = [name for name, kind in docs.dtypes if "map<" not in kind]
     kept = [name for name in docs.columns if name not in OUTPUT]
@@ -123,41 +102,53 @@ def score(
         F.pmod(F.xxhash64(*hashed), F.lit(chunks)).alias("chunk"), learns.alias("learns"), F.struct(*kept).alias("doc")
     )
 
-    def grams_of(rows: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    def grams_of(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+        """The end of each text, where n-grams of each length end, and the distinct words and longer n-grams with their places."""
         hashes, ends = texts_of_hashes(pc.struct_field(rows["doc"], "text").cast(pa.binary()).to_pylist())
-        return ends, grams_before(hashes, order)
+        grams = grams_before(hashes, order)
+        longer = np.concatenate([np.array([], "uint64"), *(keys[inside] for keys, inside in grams[1:])])
+        longer = longer >> unused_bits << unused_bits
+        return ends, [inside for _, inside in grams], [np.unique(keys, return_inverse=True) for keys in (hashes, longer)]
 
     def ask(rows: pa.Table) -> pa.Table:
-        ends, grams = grams_of(rows)
-        counts = np.repeat(rows["learns"].to_numpy(), np.diff(ends, prepend=-1))
-        keys, at = np.unique(np.concatenate([g[inside] for g, inside in grams]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([counts[inside] for _, inside in grams]), len(keys))
-        cuts = np.searchsorted((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24), np.arange(ranges + 1))
-        parts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        return pa.table({
-            "chunk": pa.array([rows["chunk"][0].as_py()] * len(parts), pa.int64()),
-            "range": pa.array([i for i, _ in parts], pa.int64()),
-            "keys": pa.array([packed(keys[part]) for _, part in parts], pa.binary()),
-            "n": pa.array([packed(n[part]) for _, part in parts], pa.binary()),
-        })
+        ends, insides, (words, longer) = grams_of(rows)
+        learned = np.repeat(rows["learns"].to_numpy(), np.diff(ends, prepend=-1))
+        longer_learned = np.concatenate([np.array([], bool), *(learned[inside] for inside in insides[1:])])
+        parts = []
+        for first, (keys, at), counts in ((0, words, learned), (ranges, longer, longer_learned)):
+            n = np.bincount(at, counts, len(keys))
+            cuts = np.searchsorted((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24), np.arange(ranges + 1))
+            parts += [
+                (first + i, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(n[a:b]))
+                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b or first == 0  # every chunk hears of all words
+            ]
+        chunk = rows["chunk"][0].as_py()
+        return pa.table([[chunk] * len(parts), *map(list, zip(*parts))], ["chunk", "range", "keys", "n"])
 
     def add_up(asked: pa.Table) -> pa.Table:
-        lists = [unpacked(keys.as_py()) for keys in asked["keys"]]
-        _, at = np.unique(np.concatenate(lists), return_inverse=True)
-        totals = np.bincount(at, np.concatenate([unpacked(n.as_py()) for n in asked["n"]]))[at]
-        answers = np.split(totals, np.cumsum([len(keys) for keys in lists])[:-1])
-        return asked.select(["chunk", "range"]).append_column("n", pa.array(map(packed, answers), pa.binary()))
+        lists = [np.cumsum(unpacked(steps.as_py())) for steps in asked["keys"]]
+        keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([unpacked(n.as_py()) for n in asked["n"]]), len(keys))
+        answers = np.split(totals[at], np.cumsum([len(keys) for keys in lists])[:-1])
+        are_words = asked["range"][0].as_py() < ranges
+        sums = (int(totals.sum()), int((totals > 0).sum())) if are_words else (0, 0)
+        return pa.table(
+            [asked["chunk"], asked["range"], list(map(packed, answers)), *([value] * len(answers) for value in sums)],
+            ["chunk", "range", "n", "tokens", "distinct"],
+        )
 
     def walked(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        ends, grams = grams_of(rows)
-        totals = np.concatenate([unpacked(n.as_py()) for n in answers.sort_by("range")["n"]])
-        _, at = np.unique(np.concatenate([g[inside] for g, inside in grams]), return_inverse=True)
-        found = iter(np.split(totals[at], np.cumsum([inside.sum() for _, inside in grams])[:-1]))
-        counts = [np.zeros(len(inside)) for _, inside in grams]
-        for count, (_, inside) in zip(counts, grams):
-            count[inside] = next(found)
-
-        shares = vocabulary.shares(counts[0])
+        ends, insides, (words, longer) = grams_of(rows)
+        of_words, of_longer = np.split(
+            np.concatenate([unpacked(n.as_py()) for n in answers.sort_by("range")["n"]]).astype("float64"), [len(words[0])]
+        )
+        counts, found = [of_words[words[1]]], of_longer[longer[1]]
+        for inside in insides[1:]:
+            counts.append(np.zeros(len(inside)))
+            counts[-1][inside], found = np.split(found, [inside.sum()])
+
+        tokens, distinct = pc.sum(answers["tokens"]).as_py(), pc.sum(answers["distinct"]).as_py()
+        shares = (counts[0] + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1))
         arcs, failures = [np.log10(shares)], [np.zeros(len(shares))]
         for length in range(1, order):
             prior = PRIOR_AFTER_ONE if length == 1 else PRIOR_AFTER_MORE
@@ -175,14 +166,14 @@ def score(
             "doc": rows["doc"],
             "n_tokens": ends + 1 - starts,
             "n_known": np.add.reduceat((counts[0] > 0).astype("int64"), starts),
-            "train_tokens": np.full(len(ends), vocabulary.tokens),
+            "train_tokens": np.full(len(ends), tokens),
             "base_score": np.add.reduceat(arcs[0], starts),
             "score": pa.array(scores, pa.float64()),
         })
 
     answers = (
         dealt.groupBy("chunk").applyInArrow(ask, "chunk long, range long, keys binary, n binary")
-        .groupBy("range").applyInArrow(add_up, "chunk long, range long, n binary")
+        .groupBy("range").applyInArrow(add_up, "chunk long, range long, n binary, tokens long, distinct long")
     )
     output = T.StructType([dealt.schema["doc"], *(T.StructField(name, kind) for name, kind in OUTPUT.items())])
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(walked, output).select("doc.*", *OUTPUT)
