@@ -22,6 +22,7 @@ from spendcurve.operators import late as lt
 from spendcurve.operators import sketches as sk
 from spendcurve.operators import audit as au
 from spendcurve.operators import backtest as bt
+from spendcurve.operators import chargeback as cb
 from spendcurve.operators import diagnostics as dg
 from spendcurve.operators import duplicates as du
 from spendcurve.operators import frontier as fr
@@ -414,6 +415,10 @@ def commitment_monthly(spark, data_dir):
     return au.commitment_monthly(_audit(spark, data_dir).audit)
 
 
+def account_chargeback(spark, data_dir):
+    return cb.account_chargeback(_usage(spark, data_dir))
+
+
 def portfolio_summary(spark, data_dir):
     state = _audit(spark, data_dir)
     return au.portfolio_summary(state.inventory, state.rows)
