@@ -60,7 +60,7 @@ SELECT aggregate(
   (packed, group) -> if(
     packed.fill > 0 AND (packed.fill + group.size > :capacity
       OR (size(packed.starts) < :shards - 1
-        AND packed.before >= coalesce(get(:earliest, :shards - 2 - size(packed.starts)), 0L)
+        AND packed.before >= coalesce(get(earliest, :shards - 2 - size(packed.starts)), 0L)
         AND packed.fill + group.size / 2
           > (total - packed.before + packed.fill) / (:shards - size(packed.starts)))),
     named_struct('before', packed.before + group.size, 'fill', group.size, 'starts', packed.starts || array(group.id)),
@@ -85,8 +85,9 @@ def cut_points(sizes: DataFrame, shards: int) -> tuple[int, list[int]]:
     if not found:
         return 0, []
     earliest = sql(EARLIEST_SQL, {"capacity": found.capacity}, row=row).first().earliest
-    values = {"shards": shards, "capacity": found.capacity, "earliest": earliest or [0]}
-    return found.capacity, sql(STARTS_SQL, values, row=row).first().starts
+    # A constant column, not a parameter: a list of numbers below and above 2 ** 31 has two types, which a parameter may not.
+    bounded = row.withColumn("earliest", F.lit(earliest).cast("array<bigint>"))
+    return found.capacity, sql(STARTS_SQL, {"shards": shards, "capacity": found.capacity}, row=bounded).first().starts
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -34,6 +34,14 @@ def test_cuts_have_the_smallest_possible_capacity(spark, shards):
     assert capacity == best == largest(starts) and len(starts) < shards
 
 
+def test_cuts_of_many_gigabytes_are_those_of_small_sizes(spark):
+    groups = spark.createDataFrame([(i, 1 + i % 3) for i in range(40)], "id int, size long")
+    capacity, starts = sharding.cut_points(groups, 8)
+    # Some cuts lie below 2 ** 31 bytes and some above.
+    large = groups.withColumn("size", groups["size"] * 80_000_000)
+    assert sharding.cut_points(large, 8) == (capacity * 80_000_000, starts) and len(starts) == 7
+
+
 def test_fingerprints_ignore_order_and_add_up(spark):
     texts = spark.createDataFrame([("a b c d\ne f g h", "e f g h\na b c d\n", "a b c d", "e f g h", None)], "a string, b string, c string, d string, e string")
     row = texts.select(*(fingerprint.fingerprint(F.trim(name)).alias(name) for name in "abcde")).select(
