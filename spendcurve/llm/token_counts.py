@@ -1,12 +1,14 @@
 """Exact token counts of texts and of all their prefixes, for a SentencePiece BPE model.
 
-A piece never has a space after another character, so a text falls into chunks,
-each with its leading spaces, that are encoded apart. Dynamic programming stores the
-token count of every prefix: at the ends of chunks as running sums, and inside
-the chunk in which a budget runs out character by character. There the last
-token of a prefix is the one that would stay as it is when encoded together
-with the last token before it. So a text can be cut to a budget of tokens
+Dynamic programming finds the token count of every prefix, character by
+character. The last token of a prefix is the one piece that would stay as it is
+when encoded together with the last token before it; the count is one more than
+that of the prefix before this piece. So a text can be cut to a budget of tokens
 without encoding it again.
+
+A piece never has a space after another character, so a text falls into chunks,
+each with its leading spaces, whose counts add up. Each distinct chunk is worked
+out once, for as long as it is remembered.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from spendcurve.llm.bpe import merged
 
 SPACE = "▁"
-# Distinct chunks and pairs of tokens that a Python worker remembers; so its memory is bounded.
-KNOWN_CHUNKS, KNOWN_PAIRS = 500_000, 100_000
+# Distinct chunks, pairs of tokens and endings that a Python worker remembers; so its memory is bounded.
+KNOWN_CHUNKS, KNOWN_PAIRS, KNOWN_ENDINGS = 500_000, 500_000, 100_000
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -46,29 +48,47 @@ class PrefixCounts:
     """Token counts of texts and their prefixes. Distinct chunks are counted once, as long as they are remembered."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces, self.longest = pieces, max(map(len, pieces), default=1)
-        self.chunk_tokens = lru_cache(KNOWN_CHUNKS)(self.tokens)
-        self.follows = lru_cache(KNOWN_PAIRS)(self.stay_apart)
-
-    def tokens(self, chunk: str) -> int:
-        """The tokens of one chunk. A character without a piece counts its bytes."""
-        return sum(1 if part in self.pieces else len(part.encode()) for part in merged(chunk, self.pieces))
+        self.pieces = pieces
+        self.starts = {piece[:i] for piece in pieces for i in range(1, len(piece) + 1)}
+        self.chunk_tokens = lru_cache(KNOWN_CHUNKS)(lambda chunk: self.inside(chunk)[-1])
+        self.last_tokens = lru_cache(KNOWN_ENDINGS)(self.possible_tokens)
+        self.follows: dict[tuple[str, str], bool] = {}
+
+    def possible_tokens(self, ending: str, character: str) -> tuple[str, list[tuple[int, str, int]]]:
+        """How a text goes on that ends with ``ending`` and gets one more character.
+
+        Returns its new ending, the longest one that some piece starts with, and the
+        pieces that may be its last token, each with its length and tokens. A character
+        without a piece counts its bytes.
+        """
+        ending += character
+        while len(ending) > 1 and ending not in self.starts:
+            ending = ending[1:]
+        endings = [ending[i:] for i in range(len(ending))]
+        return ending, [
+            (len(piece), piece, 1 if piece in self.pieces else len(piece.encode())) for piece in endings if piece in self.pieces or len(piece) == 1
+        ]
 
     def stay_apart(self, last: str, piece: str) -> bool:
         """Whether ``last`` and ``piece`` stay two tokens when they are encoded together."""
-        return merged(last + piece, self.pieces) == [part for part in (last, piece) if part]
+        if len(self.follows) >= KNOWN_PAIRS:
+            self.follows.clear()
+        apart = self.follows[last, piece] = merged(last + piece, self.pieces) == [part for part in (last, piece) if part]
+        return apart
 
     def inside(self, chunk: str) -> list[int]:
         """The tokens of a chunk's prefixes of 0, 1, ... characters."""
-        counts, last = [0], [""]
-        for end in range(1, len(chunk) + 1):
-            start, piece = next(
-                (start, piece)
-                for start in range(max(0, end - self.longest), end)
-                if ((piece := chunk[start:end]) in self.pieces or start == end - 1) and self.follows(last[start], piece)
-            )
-            counts.append(counts[start] + (1 if piece in self.pieces else len(piece.encode())))
-            last.append(piece)
+        counts, last, ending = [0], [""], ""
+        last_tokens, follows = self.last_tokens, self.follows
+        for character in chunk:
+            ending, possible = last_tokens(ending, character)
+            for length, piece, tokens in possible:
+                before = last[-length]
+                apart = follows.get((before, piece))
+                if apart or apart is None and self.stay_apart(before, piece):
+                    counts.append(counts[-length] + tokens)
+                    last.append(piece)
+                    break
         return counts
 
     def of_text(self, text: str, budget: int) -> tuple[int, int]:

@@ -40,3 +40,15 @@ def test_counts_of_texts_and_prefixes_equal_the_library(texts):
         short = text[:60]
         fitting = max(i for i in range(len(short) + 1) if len(library.encode(short[:i])) <= 7)
         assert counts.of_text(short, 7)[1] == fitting
+
+
+def test_words_are_counted_from_their_prefixes_not_encoded_whole(texts, monkeypatch):
+    path = queries.tokenizer_file(queries.PIECE_FILE)
+    library, pieces = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.read_pieces(path)
+    encoded = []
+    monkeypatch.setattr(token_counts, "merged", lambda word, ranks: encoded.append(word) or bpe.merged(word, ranks))
+    counts = token_counts.PrefixCounts(pieces)
+    word = "unbelievably" * 200
+    assert counts.of_text(word, 10 ** 9)[0] == len(library.encode(word))
+    assert max(map(len, encoded)) <= 2 * max(map(len, pieces))
+    assert counts.inside("▁" + word[:50])[1:] == [len(library.encode(word[:i])) or 1 for i in range(51)]
