@@ -8,6 +8,9 @@ the greatest ``delivered_at`` replace every cost row of that identity.
 The latest delivery per identity is a grouped ``max`` (partially aggregated,
 so a hot identity collapses map-side) joined back with null-safe equality;
 no per-identity window holds a whole group in one task.
+
+Few cost rows have a late row. A small broadcast table of hashed identities
+tells most of the others apart, so that only the rest is shuffled and compared.
 """
 
 from __future__ import annotations
@@ -33,12 +36,30 @@ IDENTITY = (
     "cost_type",
 )
 LATE_DAY_HOURS = 24.0
+# Identities are hashed to so many words of 64 bits, which bounds the broadcast table for any number of late rows.
+HASH_WORDS = 1 << 20
 
 
 def _null_safe(left: DataFrame, right: DataFrame, columns) -> F.Column:
     return reduce(lambda acc, c: acc & left[c].eqNullSafe(right[c]), columns[1:], left[columns[0]].eqNullSafe(right[columns[0]]))
 
 
+def with_late_mark(usage: DataFrame, late: DataFrame) -> DataFrame:
+    """Add ``may_be_late``: true for each cost row whose identity has a late row, and for few others."""
+    digest = F.xxhash64(*IDENTITY)
+    word, bit = F.pmod(digest, F.lit(HASH_WORDS)).alias("_word"), F.shiftrightunsigned(digest, 58).cast("int")
+    marks = late.select(word, F.expr("1L").alias("_one"), bit.alias("_bit")).groupBy("_word").agg(
+        F.bit_or(F.expr("shiftleft(_one, _bit)")).alias("_bits")
+    )
+    marked = usage.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    return marked.withColumn("may_be_late", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits")
+
+
+def possibly_late(usage: DataFrame, late: DataFrame) -> DataFrame:
+    """The cost rows whose identity has a late row, and few others."""
+    return with_late_mark(usage, late).where("may_be_late").drop("may_be_late")
+
+
 def latest_deliveries(late: DataFrame) -> DataFrame:
     """Per identity, its late rows with the greatest delivered_at, exact repeats once."""
     newest = late.groupBy(*IDENTITY).agg(F.max("delivered_at").alias("_newest"))
@@ -53,14 +74,17 @@ def late_usage_upsert(usage: DataFrame, late: DataFrame) -> DataFrame:
     chosen = latest_deliveries(late)
     identities = late.select(*IDENTITY).dropDuplicates()
     cols = list(IDENTITY)
-    kept = usage.join(identities, _null_safe(usage, identities, cols), "left_anti")
-    return kept.select(*vocab.USAGE_COLUMNS).unionByName(chosen.select(*vocab.USAGE_COLUMNS))
+    untouched = with_late_mark(usage, late).where("NOT may_be_late")
+    compared = possibly_late(usage, late)
+    kept = compared.join(identities, _null_safe(compared, identities, cols), "left_anti")
+    return reduce(DataFrame.unionByName, (rows.select(*vocab.USAGE_COLUMNS) for rows in (untouched, kept, chosen)))
 
 
 def affected_periods(usage: DataFrame, late: DataFrame) -> DataFrame:
     """Billing periods whose rows change when the late table is merged."""
     identities = late.select(*IDENTITY).dropDuplicates()
     cols = list(IDENTITY)
+    usage = possibly_late(usage, late)
     replaced = usage.join(identities, _null_safe(usage, identities, cols), "left_semi").select("billing_period")
     return replaced.unionByName(late.select("billing_period")).distinct()
 
@@ -69,6 +93,7 @@ def late_arrival_profile(usage: DataFrame, late: DataFrame) -> DataFrame:
     """Per billing period and kind (new / restated / resent): counts and delays of late rows."""
     full = list(vocab.USAGE_COLUMNS)
     ident = list(IDENTITY)
+    usage = possibly_late(usage, late)
     resent = late.join(usage, _null_safe(late, usage, full), "left_semi").withColumn("kind", F.lit("resent"))
     others = late.join(usage, _null_safe(late, usage, full), "left_anti")
     restated = others.join(usage, _null_safe(others, usage, ident), "left_semi").withColumn("kind", F.lit("restated"))

@@ -57,6 +57,14 @@ def test_upsert_replaces_each_identity_by_its_latest_delivery(spark):
     assert sorted(map(tuple, step.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_few_cost_rows_without_a_late_row_are_compared(spark):
+    usage = spark.createDataFrame([row(hour, instance="m5" if hour % 2 else None) for hour in range(5000)], USAGE_SCHEMA)
+    late = late_rows(spark, [row(hour, instance="m5" if hour % 2 else None) + (T0,) for hour in range(0, 5000, 50)])
+    compared = {r["timestamp"] for r in lt.possibly_late(usage, late).collect()}
+    assert {T0 + timedelta(hours=hour) for hour in range(0, 5000, 50)} <= compared and len(compared) < 110
+    assert lt.possibly_late(usage, late.limit(0)).count() == 0
+
+
 def test_arrival_kinds(spark):
     usage = spark.createDataFrame([row(0), row(1)], USAGE_SCHEMA)
     d = T0 + timedelta(hours=30)
