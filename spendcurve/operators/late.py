@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spendcurve.functions import vocab
 from spendcurve.functions.columns import hour_of, hours_between
 from spendcurve.operators.readiness import billing_period_completeness
+from spendcurve.session import require_checkpoint_dir
 
 IDENTITY = (
     "timestamp",
@@ -108,14 +109,21 @@ def late_arrival_profile(usage: DataFrame, late: DataFrame) -> DataFrame:
 
 
 def late_restatement_impact(usage: DataFrame, late: DataFrame) -> DataFrame:
-    """Monthly cost and completeness before and after merging the late deliveries."""
+    """Monthly cost and completeness before and after merging the late deliveries.
+
+    Both tables are read once, for sums by hour, from which all else follows.
+    """
+    require_checkpoint_dir(usage.sparkSession)
     merged = late_usage_upsert(usage, late)
 
     def sums(df: DataFrame, tag: str) -> DataFrame:
-        totals = df.groupBy("billing_period").agg(
+        hourly = df.groupBy("billing_period", hour_of("timestamp").alias("timestamp")).agg(
+            F.sum("on_demand_cost").alias("on_demand_cost"), F.sum("amortized_cost").alias("amortized_cost")
+        ).checkpoint()
+        totals = hourly.groupBy("billing_period").agg(
             F.sum("on_demand_cost").alias(f"on_demand_{tag}"), F.sum("amortized_cost").alias(f"amortized_{tag}")
         )
-        complete = billing_period_completeness(df).select(
+        complete = billing_period_completeness(hourly).select(
             "billing_period",
             F.col("observed_hours").alias(f"observed_hours_{tag}"),
             F.col("is_complete").alias(f"_complete_{tag}"),

@@ -65,6 +65,15 @@ def test_few_cost_rows_without_a_late_row_are_compared(spark):
     assert lt.possibly_late(usage, late.limit(0)).count() == 0
 
 
+def test_restatement_impact_reads_each_table_once_for_sums_by_hour(spark, capsys):
+    usage = spark.createDataFrame([row(0), row(0), row(1)], USAGE_SCHEMA)
+    impact = lt.late_restatement_impact(usage, late_rows(spark, [row(0, am=0.5) + (T0,), row(7) + (T0,)]))
+    assert [tuple(r) for r in impact.collect()] == [("2025-01", 3.0, 3.0, 3.0, 2.5, 2, 3, False)]
+    impact.explain()
+    plan = capsys.readouterr().out
+    assert "billing_period" in plan and "usage_type" not in plan
+
+
 def test_arrival_kinds(spark):
     usage = spark.createDataFrame([row(0), row(1)], USAGE_SCHEMA)
     d = T0 + timedelta(hours=30)
