@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from spendcurve.session import require_checkpoint_dir
 
 LEAST_SUPPORT, LEAST_PAGES, LEAST_CONFIDENCE = 0.002, 20, 0.6
-# Parts of one labelled address that rules are learned from: those that tell most about the label.
-LEARNED_PARTS = 10
+# Parts that always occur together are combined with each other in rules if they are no more than this.
+COMBINED_PARTS = 4
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -69,33 +69,45 @@ def learn_rules(
     A rule's parts occur together in at least ``least_pages`` pages and a share
     of ``least_support`` of them, and at least ``least_confidence`` of these have its
     verdict. All rows count, repeated ones too, except those without a label.
-    Each address brings its LEARNED_PARTS most telling parts at most, so that a
-    long one that occurs often does not make rules of all its combinations.
+    All frequent parts count. If more than COMBINED_PARTS of them occur in just the same
+    pages, as those of a long address that repeats do, rules with several of them would
+    say what rules with one say; so there is a rule for each, but none for their combinations.
     """
     require_checkpoint_dir(labelled.sparkSession)
     pages = labelled.where("blocked IS NOT NULL").select(parts(F.col("url")).alias("parts"), F.col("blocked").cast("double").alias("blocked"))
     pages = pages.checkpoint().withColumn("row", F.monotonically_increasing_id())  # the same in each run, as the rows stay as written
-    total, share = pages.agg(F.count("*"), F.avg("blocked")).first()
+    total = pages.count()
     if not total:
         return labelled.sparkSession.createDataFrame([], "parts array<string>, verdict string, confidence double, support double, filed string")
     least = max(least_pages, least_support * total)
 
     single = pages.select("row", "blocked", F.explode_outer("parts").alias("part"))
-    telling = F.abs(F.avg("blocked") - share) * F.sqrt(F.count("*"))
-    frequent = single.groupBy("part").agg(F.count("*").alias("n"), telling.alias("telling")).where("part IS NOT NULL").where(F.col("n") >= least).checkpoint()
-    ranked = F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("telling", "part"))), asc=False)
-    items = single.join(frequent, "part", "left").groupBy("row").agg(
-        F.concat(F.slice(ranked, 1, LEARNED_PARTS)["part"], F.array(F.when(F.first("blocked") > 0, BLOCK).otherwise(ALLOW))).alias("items")
+    same_pages = [F.bit_xor(F.xxhash64("row", F.lit(seed))).alias(f"pages_{seed}") for seed in (1, 2)]
+    frequent = single.where("part IS NOT NULL").groupBy("part").agg(F.count("*").alias("n"), *same_pages).where(F.col("n") >= least)
+    together = F.sort_array(F.collect_list(F.struct("n", "part")))
+    groups = frequent.groupBy("n", "pages_1", "pages_2").agg(together.alias("together")).select(F.explode(
+        F.when(F.size("together") > COMBINED_PARTS, F.array("together")).otherwise(F.transform("together", lambda part: F.array(part)))
+    ).alias("choices")).select(F.col("choices")[0]["part"].alias("part"), "choices").checkpoint()
+
+    # One part stands for its group, as it occurs in the same pages.
+    known = F.collect_list(F.when(F.col("choices").isNotNull(), F.col("part")))
+    items = single.join(groups, "part", "left").groupBy("row").agg(
+        F.concat(known, F.array(F.when(F.first("blocked") > 0, BLOCK).otherwise(ALLOW))).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / total), minConfidence=least_confidence).fit(items)
     verdict = F.element_at("consequent", 1)
-    rules = model.associationRules.where(verdict.isin(ALLOW, BLOCK)).select(
-        F.sort_array("antecedent").alias("parts"), verdict.alias("verdict"), "confidence", "support"
-    )
-    filed = rules.select("parts", F.explode("parts").alias("part")).join(frequent, "part").groupBy("parts").agg(
-        F.min(F.struct("n", "part"))["part"].alias("filed")
-    )
-    return rules.join(filed, "parts").checkpoint()
+    rules = model.associationRules.where(verdict.isin(ALLOW, BLOCK)).select("antecedent", verdict.alias("verdict"), "confidence", "support")
+
+    none_chosen = F.array(F.array()).cast("array<array<struct<n:bigint,part:string>>>")
+    chosen = F.aggregate(F.collect_list("choices"), none_chosen, lambda found, choices: F.flatten(
+        F.transform(found, lambda parts: F.transform(choices, lambda part: F.array_append(parts, part)))
+    ))
+    spelled_out = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("part")).join(groups, "part").groupBy(
+        "antecedent"
+    ).agg(chosen.alias("chosen")).select("antecedent", F.explode("chosen").alias("chosen"))
+    return rules.join(spelled_out, "antecedent").select(
+        F.sort_array("chosen.part").alias("parts"), "verdict", "confidence", "support", F.array_min("chosen")["part"].alias("filed")
+    ).checkpoint()
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
